@@ -155,8 +155,8 @@ def model_input_table(docs: DataFrame) -> DataFrame:
     return flat.select(order)
 
 
-# --- Reference SQL (DuckDB) of the documents, flattened for comparison.
-DOCUMENTS_FLAT_SQL = CLEAN_TABLES_SQL + """,
+# --- Reference SQL (DuckDB) of the documents, flattened, as a CTE named docs.
+DOCUMENTS_CTE_SQL = CLEAN_TABLES_SQL + """,
 norm_products AS (
   SELECT product_id,
     {norm} AS category,
@@ -188,7 +188,8 @@ days AS (
   SELECT *,
     CAST(floor((epoch_us(customer_delivery_timestamp) - epoch_us(purchase_timestamp)) / 86400000000.0) AS INTEGER) AS a_days,
     CAST(floor((epoch_us(estimated_delivery_date) - epoch_us(purchase_timestamp)) / 86400000000.0) AS INTEGER) AS p_days
-  FROM picked)
+  FROM picked),
+docs AS (
 SELECT d.order_id, d.order_status AS status,
   strftime(d.purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS purchased_at,
   d.customer_unique_id AS customer_id, d.customer_city, d.customer_state,
@@ -207,10 +208,20 @@ SELECT d.order_id, d.order_status AS status,
 FROM days d
 JOIN clean_sellers s ON s.seller_id = d.seller_id
 JOIN norm_products np ON np.product_id = d.product_id
-LEFT JOIN pay ON pay.order_id = d.order_id
+LEFT JOIN pay ON pay.order_id = d.order_id)
 """.format(norm=NORMALIZE_CATEGORY_SQL.format(c="category_name"))
 
 
+DOCUMENTS_FLAT_SQL = DOCUMENTS_CTE_SQL + "SELECT * FROM docs"
+
+MODEL_INPUT_TABLE_SQL = DOCUMENTS_CTE_SQL + """
+SELECT order_id, CAST(late AS INTEGER) AS late, promised_days, actual_days, category, weight_g,
+       volume_cm3, customer_state, seller_state, payment_type, payment_value,
+       payment_installments, review_score
+FROM docs
+"""
+
+
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """Every document field as a flat column, in the order of ``DOCUMENTS_FLAT_SQL``."""
     return docs.select(
