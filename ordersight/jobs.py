@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
 from ordersight.plans import extract as X
+from ordersight.plans import model as M
 from ordersight.plans import profiling as PR
 from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
@@ -203,3 +204,82 @@ def sellers_by_late_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def delivery_days_quartiles_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     return DR.delivery_days_quartiles_approx(_docs(spark, raw_dir))
+
+
+# --- late-delivery model
+# Model runs trained by this process, per store, so the evaluation jobs share one forest.
+_MODEL_RUNS: dict[str, M.ModelRun] = {}
+
+
+def _model_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return DOC.model_input_table(_docs(spark, raw_dir))
+
+
+def model_run(spark: SparkSession, raw_dir: str, retrain: bool = False) -> M.ModelRun:
+    """Train and score the forest once per process; predictions and the split are
+    written to the store and read back, and the forest is saved beside them."""
+    store = Store.for_input(spark, raw_dir)
+    if retrain or store.root not in _MODEL_RUNS:
+        run = M.train_and_score(_model_rows(spark, raw_dir))
+        split = store.replace(run.split, "model/split")
+        pred = store.replace(run.predictions, "model/predictions")
+        run.forest.write().overwrite().save(store.path("model/forest"))
+        _MODEL_RUNS[store.root] = M.ModelRun(run.codes, split, run.weights, run.forest, pred)
+    return _MODEL_RUNS[store.root]
+
+
+def feature_encoding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.feature_encoding(_model_rows(spark, raw_dir))
+
+
+def stratified_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    split = M.stratified_split(_model_rows(spark, raw_dir))
+    return split
+
+
+def balanced_class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.balanced_class_weights(M.stratified_split(_model_rows(spark, raw_dir)))
+
+
+def forest_train(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per fitted tree: its index, depth and node count."""
+    forest = model_run(spark, raw_dir).forest
+    rows = [(i, t.depth, t.numNodes) for i, t in enumerate(forest.trees)]
+    return spark.createDataFrame(rows, "tree int, depth int, nodes int")
+
+
+def forest_predict(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return model_run(spark, raw_dir).predictions
+
+
+def confusion_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.confusion_matrix(model_run(spark, raw_dir).predictions)
+
+
+def classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.classification_report(model_run(spark, raw_dir).predictions)
+
+
+def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.roc_auc(model_run(spark, raw_dir).predictions)
+
+
+def roc_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.roc_curve(model_run(spark, raw_dir).predictions)
+
+
+def feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.feature_importance(spark, model_run(spark, raw_dir).forest)
+
+
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Train and evaluate end to end; store metrics, confusion matrix, ROC curve and
+    importances beside the predictions; return the metrics."""
+    run = model_run(spark, raw_dir, retrain=True)
+    store = Store.for_input(spark, raw_dir)
+    pred = run.predictions
+    store.replace(M.confusion_matrix(pred), "model/confusion_matrix")
+    store.replace(M.roc_curve(pred), "model/roc_curve")
+    store.replace(M.feature_importance(spark, run.forest), "model/feature_importance")
+    store.replace(M.split_summary(run.split), "model/split_summary")
+    return store.replace(M.metrics_table(spark, pred), "model/metrics")
