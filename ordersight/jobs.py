@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
+from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
 from ordersight.plans import model as M
+from ordersight.plans import pipeline as P
 from ordersight.plans import profiling as PR
+from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
+from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
 from ordersight.sources.store import Store
 
@@ -283,3 +287,76 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     store.replace(M.feature_importance(spark, run.forest), "model/feature_importance")
     store.replace(M.split_summary(run.split), "model/split_summary")
     return store.replace(M.metrics_table(spark, pred), "model/metrics")
+
+
+# --- exploration of the model's input rows
+def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EX.class_balance(_model_rows(spark, raw_dir))
+
+
+def score_crosstab(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EX.score_crosstab(_model_rows(spark, raw_dir))
+
+
+def late_rate_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EX.late_rate_by_state(_model_rows(spark, raw_dir))
+
+
+def promised_days_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EX.class_histogram(_model_rows(spark, raw_dir))
+
+
+# --- data quality
+def primary_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.primary_key_violations(_market(spark, raw_dir).clean_tables())
+
+
+def not_null_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.not_null_violations(_market(spark, raw_dir).clean_tables())
+
+
+def range_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.range_violations(_market(spark, raw_dir).clean_tables())
+
+
+def foreign_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.foreign_key_violations(_market(spark, raw_dir))
+
+
+def type_fit_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _market(spark, raw_dir)
+    return Q.type_fit_violations({t: m.clean_raw_values(t) for t in LOAD_ORDER})
+
+
+def data_quality_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.data_quality_scorecard(_market(spark, raw_dir))
+
+
+def orphan_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _market(spark, raw_dir)
+    return Q.orphan_orders(m.clean("orders"), m.clean("customers"))
+
+
+def orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _market(spark, raw_dir)
+    return Q.orphan_items(m.clean("order_items"), m.clean("products"))
+
+
+def readiness_gates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.readiness_gates(_market(spark, raw_dir).clean("orders"), _docs(spark, raw_dir))
+
+
+# --- pipelines
+def full_refresh_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    configure(spark)
+    return P.full_refresh_load(spark, raw_dir, Store.for_input(spark, raw_dir))
+
+
+def document_report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    docs = _docs(spark, raw_dir)
+    return P.document_report_suite(Store.for_input(spark, raw_dir), docs)
+
+
+def staged_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    configure(spark)
+    return P.staged_run(spark, raw_dir, Store.for_input(spark, raw_dir, "staged_run"))

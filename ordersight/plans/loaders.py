@@ -154,11 +154,23 @@ class Marketplace:
             self._clean["_first_reviews"] = dedup_reviews(self.raw("order_reviews"))
         return self._clean["_first_reviews"]
 
-    def item_lines(self) -> DataFrame:
-        """Raw item lines renamed and typed, before any parent check."""
+    def item_lines(self, typed: bool = True) -> DataFrame:
+        """Raw item lines renamed (and typed), before any parent check."""
         df = rename_select(self.raw("order_items", with_order=False), RENAMES["order_items"],
                            CLEAN_COLUMNS["order_items"], keep_order=False)
-        return to_decimals(df, DECIMALS["order_items"])
+        return to_decimals(df, DECIMALS["order_items"]) if typed else df
+
+    def clean_raw_values(self, table: str) -> DataFrame:
+        """The rows a loader keeps, with numbers as read (before decimal conversion)."""
+        if table == "products":
+            df = rename_select(self.raw("products"), RENAMES["products"], CLEAN_COLUMNS["products"])
+            return keep_first(df, ["product_id"], ORDER_COLS).select(CLEAN_COLUMNS["products"])
+        if table == "order_items":
+            df = semi_join(self.item_lines(typed=False),
+                           self.catalogue("products").select("product_id"), "product_id")
+            df = semi_join(df, self.catalogue("sellers").select("seller_id"), "seller_id")
+            return semi_join(df, self.clean("orders").select("order_id"), "order_id")
+        return self.clean(table)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         return {t: self.clean(t) for t in CLEAN_SOURCE}

@@ -1,0 +1,187 @@
+"""Pipelines: full refresh of the clean tables, the document report suite, and
+the staged run of load -> gates -> documents -> reports -> model.
+
+The full refresh stages each clean table once (parents first, children joined
+against the staged parents), validates the staged Parquet, and only then
+publishes the tables, so a strict failure leaves the published tables as they
+were and a restart recomputes the same deterministic result.
+
+The staged run records each stage's outcome in a small progress table; a rerun
+reads it, skips finished stages and resumes at the first unfinished one.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersight.plans import document_reports as DR
+from ordersight.plans import documents as DOC
+from ordersight.plans import model as M
+from ordersight.plans import quality as Q
+from ordersight.plans.loaders import Marketplace
+from ordersight.schemas import CLEAN_SOURCE, LOAD_ORDER
+from ordersight.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+
+class StoredMarketplace(Marketplace):
+    """A marketplace whose clean tables are read from a store instead of rebuilt."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, store: Store, **kw):
+        super().__init__(spark, raw_dir, **kw)
+        self.store = store
+        for t in CLEAN_SOURCE:
+            self._clean[t] = store.read(f"clean/{t}")
+
+    def first_orders(self) -> DataFrame:
+        return self.clean("orders")
+
+    def first_reviews(self) -> DataFrame:
+        return self.clean("order_reviews")
+
+    def item_lines(self, typed: bool = True) -> DataFrame:
+        return self.clean("order_items")
+
+
+def validation_report(m: Marketplace, staged: dict[str, DataFrame]) -> DataFrame:
+    """(check, table_name, subject, violations) over the rows about to be written."""
+    pk = (Q.primary_key_violations(staged).groupBy("table_name")
+          .agg(F.count(F.lit(1)).alias("violations"))
+          .select(F.lit("primary_key").alias("check"), "table_name",
+                  F.lit("key").alias("subject"), "violations"))
+    nn = Q.not_null_violations(staged).select(
+        F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("subject"),
+        F.col("null_count").alias("violations"))
+    rng = Q.range_violations(staged).select(
+        F.lit("range").alias("check"), "table_name", F.col("rule").alias("subject"), "violations")
+    tf = Q.type_fit_violations({t: m.clean_raw_values(t) for t in LOAD_ORDER}).select(
+        F.lit("type_fit").alias("check"), "table_name", F.col("column_name").alias("subject"),
+        "violations")
+    return pk.unionByName(nn).unionByName(rng).unionByName(tf)
+
+
+def full_refresh_load(spark: SparkSession, raw_dir: str, store: Store,
+                      strict: bool = False) -> DataFrame:
+    """Rebuild all six clean tables; returns (table_name, row_count) as written."""
+    m = Marketplace(spark, raw_dir)
+    staging = Store(spark, store.path("staging"))
+    staged: dict[str, DataFrame] = {}
+    for table in LOAD_ORDER:  # parents first; children read the staged parents
+        staged[table] = staging.replace(m.clean(table), table)
+        m._clean[table] = staged[table]
+    report = store.replace(validation_report(m, staged), "clean/_validation")
+    bad = report.filter(F.col("violations") > 0)
+    if strict and bad.limit(1).count():
+        raise ValueError("validation failed; nothing was written: "
+                         + str([r.asDict() for r in bad.collect()]))
+    counts = []
+    for table in LOAD_ORDER:
+        written = store.replace(staging.read(table), f"clean/{table}")
+        counts.append((table, written.count()))
+    return spark.createDataFrame(sorted(counts), "table_name string, row_count long")
+
+
+# Reports of the suite: name -> function of the documents.
+DOCUMENT_REPORTS = {
+    "delivery_outcomes": DR.delivery_outcomes,
+    "top_late_states": DR.top_late_states,
+    "worst_rated_categories": DR.worst_rated_categories,
+    "problem_orders": DR.problem_orders,
+    "problem_order_count": DR.problem_order_count,
+    "problem_orders_with_unrated": lambda d: DR.problem_order_count(d, include_unrated=True),
+    "delivery_day_buckets": DR.delivery_day_buckets,
+    "delivery_day_buckets_wide": lambda d: DR.delivery_day_buckets(d, DR.DAY_EDGES_WIDE),
+    "sellers_by_late_count": DR.sellers_by_late_count,
+    "sellers_by_late_rate": DR.sellers_by_late_rate,
+    "late_rate_order_grain": DR.late_rate_order_grain,
+    "delivery_days_quartiles_approx": DR.delivery_days_quartiles_approx,
+}
+
+# Document fields any report reads.
+REPORT_FIELDS = ["order_id", "status", "customer", "seller", "product", "delivery", "review"]
+
+
+def document_report_suite(store: Store, docs: DataFrame) -> DataFrame:
+    """Read the documents once (the fields reports need, kept on the executors),
+    run every report, write each result; returns (report, rows)."""
+    cached = docs.select(*REPORT_FIELDS).persist()
+    try:
+        out = []
+        for name, report in DOCUMENT_REPORTS.items():
+            written = store.replace(report(cached), f"reports/{name}")
+            out.append((name, written.count()))
+    finally:
+        cached.unpersist()
+    return store.spark.createDataFrame(out, "report string, rows long")
+
+
+STAGES = ["load", "orders_gate", "delivery_gate", "documents", "reports", "model"]
+_PROGRESS = "run/progress"
+
+
+def staged_run(spark: SparkSession, raw_dir: str, store: Store, min_orders: int = 1000,
+               min_delivered: int = 500, min_model_rows: int = M.MIN_MODEL_ROWS) -> DataFrame:
+    """Run the stages in order, stop at the first failure, resume after a stop.
+
+    Returns (stage, outcome, rows) for every stage.
+    """
+    progress: dict[str, tuple[str, int | None]] = {}
+    if store.exists(_PROGRESS):
+        progress = {r["stage"]: (r["outcome"], r["rows"]) for r in store.read(_PROGRESS).collect()
+                    if r["outcome"] in ("done", "skipped")}
+
+    def save():
+        rows = [(s, *progress.get(s, ("not_run", None))) for s in STAGES]
+        store.replace(spark.createDataFrame(rows, "stage string, outcome string, rows long")
+                      .coalesce(1), _PROGRESS)
+
+    def clean_orders() -> DataFrame:
+        return store.read("clean/orders")
+
+    def run_stage(stage: str) -> tuple[str, int | None]:
+        if stage == "load":
+            if store.exists("clean/orders") and clean_orders().count() >= min_orders:
+                return "skipped", clean_orders().count()
+            full_refresh_load(spark, raw_dir, store)
+            return "done", clean_orders().count()
+        if stage == "orders_gate":
+            n = clean_orders().count()
+            return ("done" if n >= min_orders else "failed"), n
+        if stage == "delivery_gate":
+            n = clean_orders().filter(F.col("customer_delivery_timestamp").isNotNull()).count()
+            return ("done" if n >= min_delivered else "failed"), n
+        if stage == "documents":
+            docs = DOC.store_documents(store, DOC.build_documents(
+                StoredMarketplace(spark, raw_dir, store)))
+            return "done", docs.count()
+        if stage == "reports":
+            document_report_suite(store, store.read(DOC.DOCUMENTS))
+            return "done", None
+        if stage == "model":
+            rows = DOC.model_input_table(store.read(DOC.DOCUMENTS))
+            run = M.train_and_score(rows, min_rows=min_model_rows)
+            pred = store.replace(run.predictions, "model/predictions")
+            store.replace(M.metrics_table(spark, pred), "model/metrics")
+            return "done", pred.count()
+        raise KeyError(stage)
+
+    for stage in STAGES:
+        if stage in progress:
+            continue
+        try:
+            outcome = run_stage(stage)
+        except Exception as exc:  # a failed stage ends the run; the log says which
+            log.warning("stage %s failed: %s", stage, exc)
+            outcome = ("failed", None)
+        progress[stage] = outcome
+        if outcome[0] == "failed":
+            save()
+            rows = [(s, *progress.get(s, ("not_run", None))) for s in STAGES]
+            return spark.createDataFrame(rows, "stage string, outcome string, rows long")
+        save()
+    return store.read(_PROGRESS).orderBy(
+        F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage")))
