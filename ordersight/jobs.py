@@ -22,6 +22,8 @@ from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
 from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
+from ordersight.streaming import documents as SD
+from ordersight.streaming import lateness as SL
 from ordersight.sources.store import Store
 
 
@@ -360,3 +362,27 @@ def document_report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 def staged_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     configure(spark)
     return P.staged_run(spark, raw_dir, Store.for_input(spark, raw_dir, "staged_run"))
+
+
+# --- streams: consume what has arrived, then return the maintained result
+def _stream_store(spark: SparkSession, raw_dir: str) -> Store:
+    configure(spark)
+    return Store.for_input(spark, raw_dir, "stream")
+
+
+def stream_order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    store = _stream_store(spark, raw_dir)
+    SD.run_document_stream(spark, raw_dir, store)
+    return SD.streamed_documents(store)
+
+
+def stream_delivery_day_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    store = _stream_store(spark, raw_dir)
+    SD.run_document_stream(spark, raw_dir, store)
+    return SD.streamed_day_buckets(store)
+
+
+def stream_lateness_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    store = _stream_store(spark, raw_dir)
+    SL.run_lateness_stream(spark, raw_dir, store)
+    return SL.streamed_lateness(store)

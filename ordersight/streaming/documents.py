@@ -1,0 +1,192 @@
+"""Keep the order documents, and the delivery-day bucket counts, current while
+order, item, review and payment rows keep arriving.
+
+Each micro-batch:
+1. lands its raw rows, partitioned by batch id (a retried batch overwrites its
+   own partition, so landing is idempotent), with arrival order recorded as
+   (batch, file, row) - the streaming form of file order;
+2. recomputes the documents of the orders the batch touches, with the same
+   batch document builder, over the landed rows of just those orders;
+3. updates the bucket counts by the difference between those orders' old and
+   new documents (skipped when the batch was already applied);
+4. upserts the documents: only the purchase-month partitions holding touched
+   orders are rewritten. Rows mostly arrive close to their order's purchase
+   time, so a batch rewrites a few recent months, not the whole set.
+
+Customers, sellers and products are read whole as static tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ordersight.operators.joins import semi_join
+from ordersight.plans import document_reports as DR
+from ordersight.plans import documents as DOC
+from ordersight.plans.loaders import Marketplace
+from ordersight.operators.ranking import bucket_of
+from ordersight.schemas import DOCUMENT_SCHEMA, RAW_SCHEMAS
+from ordersight.session import ensure_checkpoint_dir
+from ordersight.sources.raw import FILE_COL, ROW_COL, raw_path
+from ordersight.sources.store import Store
+
+STREAMED = ["order_headers", "order_items", "order_reviews", "order_payments"]
+PART_COL = "_part"
+BATCH_COL = "_batch"
+
+
+def read_stream(spark: SparkSession, raw_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+    """A raw export as a stream of its files, in name order, with arrival columns."""
+    df = (spark.readStream.schema(RAW_SCHEMAS[table])
+          .option("maxFilesPerTrigger", files_per_trigger)
+          .parquet(raw_path(raw_dir, table) + "*"))
+    return df.select("*", F.col("_metadata.file_path").alias(FILE_COL),
+                     F.col("_metadata.row_index").alias(ROW_COL))
+
+
+def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of all tables: a ``_table`` tag and the union of their columns."""
+    out = None
+    for table, df in streams.items():
+        df = df.withColumn("_table", F.lit(table))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def land(store: Store, batch: DataFrame, batch_id: int, tables: list[str]) -> None:
+    """Append a batch's rows per table into landing/<table>/_batch=<id>, idempotently."""
+    spark = store.spark
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for table in tables:
+        cols = RAW_SCHEMAS[table].fieldNames()
+        rows = batch.filter(F.col("_table") == table).select(
+            *cols,
+            # arrival order: batch first, then file name, then row in file
+            F.concat(F.lpad(F.lit(str(batch_id)), 12, "0"), F.lit("|"), F.col(FILE_COL)).alias(FILE_COL),
+            F.col(ROW_COL), F.lit(batch_id).alias(BATCH_COL))
+        rows.write.mode("overwrite").partitionBy(BATCH_COL).parquet(store.path(f"landing/{table}"))
+
+
+def landed_schema(table: str) -> T.StructType:
+    return (T.StructType(list(RAW_SCHEMAS[table].fields))
+            .add(FILE_COL, T.StringType()).add(ROW_COL, T.LongType()).add(BATCH_COL, T.IntegerType()))
+
+
+def read_landed(store: Store, table: str) -> DataFrame:
+    return store.read(f"landing/{table}", landed_schema(table))
+
+
+class LandedMarketplace(Marketplace):
+    """The landed rows of a set of orders (and whole catalogue tables), seen as raw exports."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, store: Store, orders: DataFrame,
+                 upto_batch: int):
+        super().__init__(spark, raw_dir)
+        self.store = store
+        self.orders = orders  # one column: order_id
+        self.upto_batch = upto_batch
+
+    def _landed(self, table: str) -> DataFrame:
+        df = read_landed(self.store, table).filter(F.col(BATCH_COL) <= self.upto_batch)
+        return df.drop(BATCH_COL)
+
+    def raw(self, table: str, with_order: bool = True) -> DataFrame:
+        if table not in STREAMED:
+            return super().raw(table, with_order)
+        key = (table, with_order)
+        if key not in self._raw:
+            landed = self._landed(table)
+            if table == "order_reviews":
+                # every copy of the review ids seen on these orders, wherever they point
+                ids = semi_join(landed, self.orders, "order_id").select("review_id").distinct()
+                df = semi_join(landed, ids, "review_id")
+            else:
+                df = semi_join(landed, self.orders, "order_id")
+            self._raw[key] = df if with_order else df.drop(FILE_COL, ROW_COL)
+        return self._raw[key]
+
+
+def _with_part(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(PART_COL, F.coalesce(F.substring("purchased_at", 1, 7), F.lit("none")))
+
+
+def _bucket_delta(old: DataFrame, new: DataFrame, edges, default: str) -> DataFrame:
+    def counted(docs, sign):
+        label, lower = bucket_of(F.col("delivery.actual_days"), edges, default)
+        return docs.select(label.alias("bucket"), lower.alias("lower_bound"), F.lit(sign).alias("d"))
+    return (counted(old, -1).unionByName(counted(new, 1))
+            .groupBy("bucket", "lower_bound").agg(F.sum("d").cast("long").alias("orders")))
+
+
+def apply_counts(store: Store, name: str, delta: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Add ``delta`` to the stored counts ``name`` once per batch id."""
+    path = f"state/{name}"
+    if store.exists(path):
+        current = store.read(path)
+        applied = current.agg(F.max(BATCH_COL)).first()[0]
+        if applied is not None and applied >= batch_id:
+            return
+        current = current.drop(BATCH_COL)
+    else:
+        current = None
+    merged = delta if current is None else current.unionByName(delta)
+    value_cols = [c for c in delta.columns if c not in keys]
+    out = (merged.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in value_cols])
+           .withColumn(BATCH_COL, F.lit(batch_id)).coalesce(1).checkpoint())
+    store.replace(out, path)
+
+
+class DocumentStream:
+    """foreachBatch handler that maintains documents and delivery-day buckets."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, store: Store):
+        self.spark, self.raw_dir, self.store = spark, raw_dir, store
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, store = self.spark, self.store
+        land(store, batch, batch_id, STREAMED)
+        touched = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+        touched = touched.checkpoint()
+        m = LandedMarketplace(spark, self.raw_dir, store, touched, batch_id)
+        new_docs = _with_part(DOC.build_documents(m)).checkpoint()
+        have_docs = store.exists("documents")
+        if have_docs:
+            parts = [r[0] for r in new_docs.select(PART_COL).distinct().collect()]
+            existing = store.read("documents").filter(F.col(PART_COL).isin(parts))
+            old_docs = semi_join(existing, touched, "order_id")
+        else:
+            existing = old_docs = spark.createDataFrame([], new_docs.schema)
+        for name, edges in (("day_buckets", DR.DAY_EDGES), ("day_buckets_wide", DR.DAY_EDGES_WIDE)):
+            delta = _bucket_delta(old_docs, new_docs, edges, f"{edges[-1]}+")
+            apply_counts(store, name, delta, ["bucket", "lower_bound"], batch_id)
+        kept = semi_join(existing, touched, "order_id", anti=True)
+        merged = kept.unionByName(new_docs).checkpoint()
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        merged.write.mode("overwrite").partitionBy(PART_COL).parquet(store.path("documents"))
+
+
+def run_document_stream(spark: SparkSession, raw_dir: str, store: Store,
+                        files_per_trigger: int = 1) -> None:
+    """Consume every file available now, then stop; progress is kept under the store,
+    so a rerun continues where the last run ended."""
+    ensure_checkpoint_dir(spark)
+    streams = {t: read_stream(spark, raw_dir, t, files_per_trigger) for t in STREAMED}
+    query = (tagged_union(streams).writeStream
+             .foreachBatch(DocumentStream(spark, raw_dir, store))
+             .option("checkpointLocation", store.path("checkpoint/documents"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def streamed_documents(store: Store) -> DataFrame:
+    fields = [f.name for f in DOCUMENT_SCHEMA.fields]
+    return store.read("documents").select(*fields)
+
+
+def streamed_day_buckets(store: Store, wide: bool = False) -> DataFrame:
+    name = "day_buckets_wide" if wide else "day_buckets"
+    return (store.read(f"state/{name}").filter(F.col("orders") != 0)
+            .select("bucket", F.col("lower_bound").cast("int").alias("lower_bound"), "orders")
+            .orderBy(F.col("lower_bound").asc_nulls_last()))

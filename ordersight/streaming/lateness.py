@@ -1,0 +1,73 @@
+"""Per-status lateness counts maintained while order headers keep arriving.
+
+The first-arrived row of an order counts; later copies are ignored. Each
+micro-batch lands its headers (idempotently, by batch id), keeps the batch's
+first row per order that no earlier batch has seen, drops orders of unknown
+customers, and adds its per-status counts to a small stored table. A retried
+batch finds its id already applied and adds nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersight.functions.dates import late_flag
+from ordersight.functions.numbers import safe_percent
+from ordersight.operators.dedup import keep_first
+from ordersight.operators.joins import semi_join
+from ordersight.plans.loaders import Marketplace, rename_select
+from ordersight.schemas import CLEAN_COLUMNS, RENAMES
+from ordersight.session import ensure_checkpoint_dir
+from ordersight.sources.raw import ORDER_COLS
+from ordersight.sources.store import Store
+from ordersight.streaming.documents import (
+    BATCH_COL,
+    apply_counts,
+    land,
+    read_landed,
+    read_stream,
+    tagged_union,
+)
+
+TABLE = "order_headers"
+
+
+class LatenessStream:
+    def __init__(self, spark: SparkSession, raw_dir: str, store: Store):
+        self.spark, self.raw_dir, self.store = spark, raw_dir, store
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        land(store, batch, batch_id, [TABLE])
+        landed = read_landed(store, TABLE)
+        now = landed.filter(F.col(BATCH_COL) == batch_id)
+        seen = landed.filter(F.col(BATCH_COL) < batch_id).select("order_id")
+        rows = rename_select(now, RENAMES[TABLE], CLEAN_COLUMNS["orders"])
+        first = keep_first(rows, ["order_id"], ORDER_COLS)
+        first = semi_join(first, seen, "order_id", anti=True)
+        customers = Marketplace(self.spark, self.raw_dir).clean("customers").select("customer_id")
+        first = semi_join(first, customers, "customer_id")
+        late = late_flag("customer_delivery_timestamp", "estimated_delivery_date")
+        delta = first.groupBy("order_status").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("customer_delivery_timestamp").alias("delivered"),
+            F.count_if(late).alias("late"))
+        apply_counts(store, "lateness", delta, ["order_status"], batch_id)
+
+
+def run_lateness_stream(spark: SparkSession, raw_dir: str, store: Store,
+                        files_per_trigger: int = 1) -> None:
+    ensure_checkpoint_dir(spark)
+    stream = tagged_union({TABLE: read_stream(spark, raw_dir, TABLE, files_per_trigger)})
+    query = (stream.writeStream.foreachBatch(LatenessStream(spark, raw_dir, store))
+             .option("checkpointLocation", store.path("checkpoint/lateness"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def streamed_lateness(store: Store) -> DataFrame:
+    counts = store.read("state/lateness")
+    return (counts.select("order_status", "orders", "delivered", "late",
+                          F.round(safe_percent("late", "delivered"), 2).alias("late_pct"))
+            .orderBy(F.col("orders").desc(), F.col("order_status").asc_nulls_last()))
