@@ -37,6 +37,9 @@ MIN_MODEL_ROWS = 50
 # per split, Gini impurity, bootstrap samples, seed 42.
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5,
                      featureSubsetStrategy="3", impurity="gini", bootstrap=True, seed=42)
+# Training settings that change speed, not the model: more tree nodes split per pass
+# over the data, and node ids cached with the rows instead of re-derived each pass.
+TRAINING_SETTINGS = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -145,7 +148,7 @@ def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int,
     must reach the largest code count to keep every category separable."""
     weighted = train_rows.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                maxBins=max_bins, **(params or FOREST_PARAMS))
+                                maxBins=max_bins, **TRAINING_SETTINGS, **(params or FOREST_PARAMS))
     return rf.fit(assemble(weighted))
 
 

@@ -69,6 +69,7 @@ def assert_same(spark_df, sql: str, raw_dir: str, ordered: bool = False):
     assert spark_df.columns == names
     a, b = rows_of(got), rows_of(want)
     if not ordered:
-        key = lambda r: tuple("" if x is None else str(x) for x in r)
+        def key(r):
+            return tuple("" if x is None else str(x) for x in r)
         a, b = sorted(a, key=key), sorted(b, key=key)
     assert a == b
