@@ -365,24 +365,25 @@ def staged_run(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # --- streams: consume what has arrived, then return the maintained result
-def _stream_store(spark: SparkSession, raw_dir: str) -> Store:
+def _stream_store(spark: SparkSession, raw_dir: str, stream: str) -> Store:
+    """Each stream keeps its own landing area, state and progress."""
     configure(spark)
-    return Store.for_input(spark, raw_dir, "stream")
+    return Store.for_input(spark, raw_dir, f"stream_{stream}")
 
 
 def stream_order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stream_store(spark, raw_dir)
+    store = _stream_store(spark, raw_dir, "documents")
     SD.run_document_stream(spark, raw_dir, store)
     return SD.streamed_documents(store)
 
 
 def stream_delivery_day_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stream_store(spark, raw_dir)
+    store = _stream_store(spark, raw_dir, "documents")
     SD.run_document_stream(spark, raw_dir, store)
     return SD.streamed_day_buckets(store)
 
 
 def stream_lateness_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stream_store(spark, raw_dir)
+    store = _stream_store(spark, raw_dir, "lateness")
     SL.run_lateness_stream(spark, raw_dir, store)
     return SL.streamed_lateness(store)

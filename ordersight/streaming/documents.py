@@ -57,8 +57,6 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 def land(store: Store, batch: DataFrame, batch_id: int, tables: list[str]) -> None:
     """Append a batch's rows per table into landing/<table>/_batch=<id>, idempotently."""
-    spark = store.spark
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for table in tables:
         cols = RAW_SCHEMAS[table].fieldNames()
         rows = batch.filter(F.col("_table") == table).select(
@@ -66,7 +64,8 @@ def land(store: Store, batch: DataFrame, batch_id: int, tables: list[str]) -> No
             # arrival order: batch first, then file name, then row in file
             F.concat(F.lpad(F.lit(str(batch_id)), 12, "0"), F.lit("|"), F.col(FILE_COL)).alias(FILE_COL),
             F.col(ROW_COL), F.lit(batch_id).alias(BATCH_COL))
-        rows.write.mode("overwrite").partitionBy(BATCH_COL).parquet(store.path(f"landing/{table}"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(store.path(f"landing/{table}")))
 
 
 def landed_schema(table: str) -> T.StructType:
@@ -163,8 +162,8 @@ class DocumentStream:
             apply_counts(store, name, delta, ["bucket", "lower_bound"], batch_id)
         kept = semi_join(existing, touched, "order_id", anti=True)
         merged = kept.unionByName(new_docs).checkpoint()
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        merged.write.mode("overwrite").partitionBy(PART_COL).parquet(store.path("documents"))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART_COL).parquet(store.path("documents")))
 
 
 def run_document_stream(spark: SparkSession, raw_dir: str, store: Store,
