@@ -15,7 +15,7 @@ from ordersight.plans import documents as DOC
 from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
 from ordersight.plans import model as M
-from ordersight.plans import pipeline as P
+from ordersight.plans import orchestration as P
 from ordersight.plans import profiling as PR
 from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR

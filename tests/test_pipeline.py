@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from ordersight import jobs
-from ordersight.plans import pipeline as P
+from ordersight.plans import orchestration as P
 from ordersight.sources.store import Store
 
 
