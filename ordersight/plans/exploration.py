@@ -63,3 +63,40 @@ def class_histogram(rows: DataFrame, value: str = "promised_days", bins: int = 2
                     (F.col("_a") + (F.col("bin") + 1) * F.col("_w")).alias("hi"),
                     F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
             .orderBy(LABEL, "bin"))
+
+
+# --- Reference SQL (DuckDB), over the documents CTE of ``documents.DOCUMENTS_CTE_SQL``.
+def _with_docs(select: str) -> str:
+    from ordersight.plans.documents import DOCUMENTS_CTE_SQL
+    return DOCUMENTS_CTE_SQL + select
+
+
+CLASS_BALANCE_SQL = _with_docs("""
+SELECT CAST(late AS INTEGER) AS late, count(*) AS orders,
+       count(*) / sum(count(*)) OVER () AS share
+FROM docs GROUP BY 1 ORDER BY 1
+""")
+
+SCORE_CROSSTAB_SQL = _with_docs("""
+SELECT review_score,
+       NULLIF(count(*) FILTER (WHERE NOT late), 0) AS on_time,
+       NULLIF(count(*) FILTER (WHERE late), 0) AS late
+FROM docs GROUP BY review_score ORDER BY review_score
+""")
+
+LATE_RATE_BY_STATE_SQL = _with_docs("""
+SELECT customer_state, avg(CAST(late AS INTEGER)) AS late_rate
+FROM docs GROUP BY customer_state
+ORDER BY late_rate DESC, customer_state ASC NULLS LAST LIMIT 10
+""")
+
+FEATURE_ENCODING_SQL = _with_docs("""
+, v AS (
+  SELECT DISTINCT 'category' AS feature, COALESCE(category, 'None') AS value FROM docs
+  UNION SELECT DISTINCT 'customer_state', COALESCE(customer_state, 'None') FROM docs
+  UNION SELECT DISTINCT 'seller_state', COALESCE(seller_state, 'None') FROM docs
+  UNION SELECT DISTINCT 'payment_type', COALESCE(payment_type, 'None') FROM docs)
+SELECT feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "binary") - 1 AS INTEGER) AS code
+FROM v
+""")

@@ -146,6 +146,16 @@ DELIVERED_EXTRACT_SQL = CLEAN_TABLES_SQL + _FAN_OUT_SQL.format(
     volume="COALESCE(CAST(p.length_cm * p.height_cm * p.width_cm AS DECIMAL(26,6)), CAST(0 AS DECIMAL(26,6)))",
 ) + "WHERE o.order_status = 'delivered' AND o.customer_delivery_timestamp IS NOT NULL"
 
+# The delivered extract as a CTE named ext, plus the payment roll-up as pay.
+DELIVERED_EXTRACT_CTE_SQL = CLEAN_TABLES_SQL.rstrip() + """,
+ext AS (""" + DELIVERED_EXTRACT_SQL[len(CLEAN_TABLES_SQL):] + """),
+pay AS (
+  SELECT order_id,
+         arg_min(payment_type, (payment_sequential, payment_type))
+           FILTER (WHERE payment_type IS NOT NULL) AS payment_type
+  FROM order_payments GROUP BY order_id)
+"""
+
 PAYMENT_ROLLUP_SQL = """
 SELECT order_id,
        arg_min(payment_type, (payment_sequential, payment_type))

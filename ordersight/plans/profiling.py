@@ -115,3 +115,63 @@ def late_rate_item_grain(extract: DataFrame) -> DataFrame:
     late = late_flag("customer_delivery_timestamp", "estimated_delivery_date")
     agg = extract.agg(F.count(F.lit(1)).alias("total"), F.count_if(late).alias("late"))
     return agg.select("total", "late", safe_percent("late", "total").alias("late_pct"))
+
+
+# --- Reference SQL (DuckDB), over the raw exports registered as views.
+def _with_ext(select: str) -> str:
+    from ordersight.plans.extract import DELIVERED_EXTRACT_CTE_SQL
+    return DELIVERED_EXTRACT_CTE_SQL + select
+
+
+def _norm(c: str) -> str:
+    from ordersight.plans.extract import NORMALIZE_CATEGORY_SQL
+    return NORMALIZE_CATEGORY_SQL.format(c=c)
+
+
+_DAYS = ("CAST(floor((epoch_us({end}) - epoch_us(purchase_timestamp)) / 86400000000.0) AS INTEGER)")
+
+PAYMENT_TYPE_FREQUENCIES_SQL = _with_ext("""
+SELECT COALESCE(pay.payment_type, 'unknown') AS payment_type, count(*) AS rows
+FROM ext LEFT JOIN pay ON pay.order_id = ext.order_id
+GROUP BY 1 ORDER BY rows DESC, payment_type ASC
+""")
+
+TOP_CATEGORIES_SQL = _with_ext(f"""
+SELECT {_norm("category_name")} AS category, count(*) AS rows
+FROM ext GROUP BY 1 ORDER BY rows DESC, category ASC LIMIT 5
+""")
+
+CATEGORY_DISTINCT_COUNTS_SQL = _with_ext(f"""
+SELECT 'raw' AS stage, count(DISTINCT category_name) AS categories FROM ext
+UNION ALL
+SELECT 'normalized', count(DISTINCT {_norm("category_name")}) FROM ext
+""")
+
+DESCRIBE_DELIVERY_DAYS_SQL = _with_ext(f"""
+, m AS (
+  SELECT 'actual_days' AS measure, {_DAYS.format(end="customer_delivery_timestamp")} AS v FROM ext
+  UNION ALL
+  SELECT 'promised_days', {_DAYS.format(end="estimated_delivery_date")} FROM ext)
+SELECT measure, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
+       CAST(min(v) AS DOUBLE) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, CAST(max(v) AS DOUBLE) AS max
+FROM m GROUP BY measure ORDER BY measure
+""")
+
+LATE_RATE_ITEM_GRAIN_SQL = _with_ext("""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE customer_delivery_timestamp > estimated_delivery_date) AS late,
+       100.0 * count(*) FILTER (WHERE customer_delivery_timestamp > estimated_delivery_date)
+         / NULLIF(count(*), 0) AS late_pct
+FROM ext
+""")
+
+
+def _null_profile_sql() -> str:
+    from ordersight.plans.extract import EXTRACT_COLUMNS
+    parts = [f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(*) AS rows FROM ext"
+             for c in EXTRACT_COLUMNS]
+    return _with_ext("\nUNION ALL\n".join(parts))
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -171,3 +171,83 @@ def readiness_gates(orders: DataFrame, documents: DataFrame, min_orders: int = 1
     spark = orders.sparkSession
     return spark.createDataFrame([(g, int(v), int(mn), int(v) >= int(mn)) for g, v, mn in rows],
                                  "gate string, observed long, minimum long, passed boolean")
+
+
+# --- Reference SQL (DuckDB), over the raw exports registered as views.
+def _clean(select: str) -> str:
+    from ordersight.plans.loaders import CLEAN_TABLES_SQL
+    return CLEAN_TABLES_SQL + select
+
+
+def _pk_sql() -> str:
+    parts = []
+    for table in LOAD_ORDER:
+        keys = PRIMARY_KEYS[table]
+        kv = " || '|' || ".join(f"COALESCE(CAST({k} AS VARCHAR), '')" for k in keys)
+        any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+        parts.append(f"SELECT '{table}' AS table_name, {kv} AS key_value, count(*) AS occurrences "
+                     f"FROM clean_{table} GROUP BY {', '.join(keys)} "
+                     f"HAVING count(*) > 1 OR bool_or({any_null})")
+    return _clean("\nUNION ALL\n".join(parts))
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = _pk_sql()
+
+NOT_NULL_VIOLATIONS_SQL = _clean("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count "
+    f"FROM clean_{t}" for t, c in NOT_NULL))
+
+RANGE_VIOLATIONS_SQL = _clean("""
+SELECT 'order_items' AS table_name, 'price_non_negative' AS rule,
+       count(*) FILTER (WHERE price < 0) AS violations FROM clean_order_items
+UNION ALL SELECT 'order_items', 'freight_non_negative',
+       count(*) FILTER (WHERE freight_value < 0) FROM clean_order_items
+UNION ALL SELECT 'order_reviews', 'score_1_to_5',
+       count(*) FILTER (WHERE review_score < 1 OR review_score > 5) FROM clean_order_reviews
+""")
+
+FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent, count(*) AS violations "
+    f"FROM {child} WHERE {ccol} IS NOT NULL AND {ccol} NOT IN (SELECT {pcol} FROM {parent} "
+    f"WHERE {pcol} IS NOT NULL)"
+    for child, ccol, parent, pcol in FOREIGN_KEYS)
+
+# Raw-valued rows of products and items, as the loaders keep them.
+_RAW_VALUE_SQL = """,
+raw_value_products AS (
+  SELECT product_id, product_category_name AS category_name,
+         product_weight_g AS weight_g, product_length_cm AS length_cm,
+         product_height_cm AS height_cm, product_width_cm AS width_cm
+  FROM raw_products
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY _seq) = 1),
+raw_value_order_items AS (
+  SELECT order_id, product_id, seller_id, price, freight_value FROM order_items
+  WHERE order_id IN (SELECT order_id FROM clean_orders)
+    AND product_id IN (SELECT product_id FROM clean_products)
+    AND seller_id IN (SELECT seller_id FROM clean_sellers))
+"""
+
+
+def _type_fit_sql() -> str:
+    parts = []
+    for table in LOAD_ORDER:
+        src = f"raw_value_{table}" if table in ("products", "order_items") else f"clean_{table}"
+        for col, n in TEXT_LIMITS.get(table, {}).items():
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                         f"count(*) FILTER (WHERE length({col}) > {n}) AS violations FROM {src}")
+        for col, bound in DECIMAL_LIMITS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', '{col}', count(*) FILTER (WHERE NOT isnan({col}) "
+                         f"AND abs({col}) >= {bound:.0f}) FROM {src}")
+    return _clean(_RAW_VALUE_SQL + "\nUNION ALL\n".join(parts))
+
+
+TYPE_FIT_VIOLATIONS_SQL = _type_fit_sql()
+
+ORPHAN_ORDERS_SQL = _clean("""
+SELECT order_id FROM clean_orders WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)
+""")
+
+ORPHAN_ITEMS_SQL = _clean("""
+SELECT order_id, item_seq FROM clean_order_items
+WHERE product_id NOT IN (SELECT product_id FROM clean_products)
+""")

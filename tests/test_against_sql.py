@@ -6,8 +6,11 @@ import pytest
 from ordersight import jobs
 from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
+from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
 from ordersight.plans import loaders as L
+from ordersight.plans import profiling as PR
+from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 
 from conftest import assert_same
@@ -42,6 +45,26 @@ CASES = [
     (jobs.delivery_day_buckets_wide, DR.DELIVERY_DAY_BUCKETS_WIDE_SQL, True),
     (jobs.sellers_by_late_count, DR.SELLERS_BY_LATE_COUNT_SQL, True),
     (jobs.sellers_by_late_rate, DR.SELLERS_BY_LATE_RATE_SQL, True),
+    (jobs.payment_type_frequencies, PR.PAYMENT_TYPE_FREQUENCIES_SQL, True),
+    (jobs.top_categories, PR.TOP_CATEGORIES_SQL, True),
+    (jobs.category_distinct_counts, PR.CATEGORY_DISTINCT_COUNTS_SQL, False),
+    (jobs.describe_delivery_days, PR.DESCRIBE_DELIVERY_DAYS_SQL, True),
+    (jobs.null_profile, PR.NULL_PROFILE_SQL, False),
+    (jobs.late_rate_item_grain, PR.LATE_RATE_ITEM_GRAIN_SQL, True),
+    (jobs.class_balance, EX.CLASS_BALANCE_SQL, True),
+    (jobs.score_crosstab, EX.SCORE_CROSSTAB_SQL, True),
+    (jobs.late_rate_by_state, EX.LATE_RATE_BY_STATE_SQL, True),
+    (jobs.feature_encoding, EX.FEATURE_ENCODING_SQL, False),
+    (jobs.primary_key_violations, Q.PRIMARY_KEY_VIOLATIONS_SQL, False),
+    (jobs.not_null_violations, Q.NOT_NULL_VIOLATIONS_SQL, False),
+    (jobs.range_violations, Q.RANGE_VIOLATIONS_SQL, False),
+    (jobs.foreign_key_violations, Q.FOREIGN_KEY_VIOLATIONS_SQL, False),
+    (jobs.type_fit_violations, Q.TYPE_FIT_VIOLATIONS_SQL, False),
+    (jobs.orphan_orders, Q.ORPHAN_ORDERS_SQL, False),
+    (jobs.orphan_items, Q.ORPHAN_ITEMS_SQL, False),
+    (jobs.full_refresh_load, L.TABLE_ROW_COUNTS_SQL, False),
+    (jobs.stream_lateness_by_status, RR.LATENESS_BY_STATUS_SQL, True),
+    (jobs.stream_delivery_day_buckets, DR.DELIVERY_DAY_BUCKETS_SQL, True),
 ]
 
 
