@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Row counts of input files already measured by this process, by file list.
+_COUNTED: dict[tuple[str, ...], int] = {}
+
+
+def row_bound(df: DataFrame) -> int:
+    """Row count of ``df``; for a plain file scan it is remembered per file list,
+    so repeated jobs over the same input count it once."""
+    files = tuple(sorted(df.inputFiles()))
+    plain = files and df.columns and not df.isStreaming
+    if plain and files in _COUNTED:
+        return _COUNTED[files]
+    n = df.count()
+    if plain:
+        _COUNTED[files] = n
+    return n
+
+
 def bounded_broadcast(side: DataFrame, bound: DataFrame | None = None,
                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``side`` for broadcast only when its row count is proven small.
@@ -21,7 +38,7 @@ def bounded_broadcast(side: DataFrame, bound: DataFrame | None = None,
     ``bound`` is a cheap upper bound of ``side`` (for example the raw export a
     clean table is deduplicated from); its count comes from Parquet footers.
     """
-    n = (bound if bound is not None else side).count()
+    n = row_bound(bound) if bound is not None else side.count()
     return F.broadcast(side) if n <= max_rows else side
 
 

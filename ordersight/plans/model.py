@@ -15,7 +15,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -233,13 +233,27 @@ def classification_report(pred: DataFrame) -> DataFrame:
 _SCORE_RANGES = 1024
 
 
+def _with_score_ranges(per: DataFrame, ranges: int = _SCORE_RANGES) -> tuple[DataFrame, F.Column]:
+    """Add a range number to each distinct score, 0 for the highest scores.
+
+    Range edges are approximate quantiles of the distinct scores, so ranges hold
+    similar numbers of scores however the scores cluster; a binary search
+    (``Bucketizer``) places each score.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = sorted(set(per.agg(F.percentile_approx("p_late", probs, 10 * ranges)).first()[0] or []))
+    splits = [-float("inf")] + edges + [float("inf")]
+    out = Bucketizer(splits=splits, inputCol="p_late", outputCol="_bucket").transform(per)
+    return out, (F.lit(len(edges)) - F.col("_bucket")).cast("int")
+
+
 def _score_table(pred: DataFrame) -> DataFrame:
     """One row per distinct score, highest first, with cumulative positive and
     negative counts at or above it (two-level running sums over score ranges)."""
     per = pred.groupBy("p_late").agg(F.count_if(F.col(LABEL) == 1).alias("pos"),
                                      F.count_if(F.col(LABEL) == 0).alias("neg"))
-    rng = (F.lit(_SCORE_RANGES) - F.floor(F.col("p_late") * _SCORE_RANGES)).cast("int")
-    return running_sums(per, rng, [F.col("p_late").desc()], ["pos", "neg"])
+    per, rng = _with_score_ranges(per)
+    return running_sums(per, rng, [F.col("p_late").desc()], ["pos", "neg"]).drop("_bucket")
 
 
 def roc_auc(pred: DataFrame) -> DataFrame:
