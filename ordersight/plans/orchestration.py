@@ -1,10 +1,9 @@
 """Pipelines: full refresh of the clean tables, the document report suite, and
 the staged run of load -> gates -> documents -> reports -> model.
 
-The full refresh stages each clean table once (parents first, children joined
-against the staged parents), validates the staged Parquet, and only then
-publishes the tables, so a strict failure leaves the published tables as they
-were and a restart recomputes the same deterministic result.
+The full refresh validates the rows about to be written before writing any
+table, so a strict failure leaves the published tables as they were, and a
+restart recomputes the same deterministic result.
 
 The staged run records each stage's outcome in a small progress table; a rerun
 reads it, skips finished stages and resumes at the first unfinished one.
@@ -48,7 +47,8 @@ class StoredMarketplace(Marketplace):
 
 
 def validation_report(m: Marketplace, staged: dict[str, DataFrame]) -> DataFrame:
-    """(check, table_name, subject, violations) over the rows about to be written."""
+    """(check, table_name, subject, violations) over the rows about to be written
+    (``staged``: the six clean tables, written or still plans)."""
     pk = (Q.primary_key_violations(staged).groupBy("table_name")
           .agg(F.count(F.lit(1)).alias("violations"))
           .select(F.lit("primary_key").alias("check"), "table_name",
@@ -66,21 +66,25 @@ def validation_report(m: Marketplace, staged: dict[str, DataFrame]) -> DataFrame
 
 def full_refresh_load(spark: SparkSession, raw_dir: str, store: Store,
                       strict: bool = False) -> DataFrame:
-    """Rebuild all six clean tables; returns (table_name, row_count) as written."""
-    m = Marketplace(spark, raw_dir)
-    staging = Store(spark, store.path("staging"))
-    staged: dict[str, DataFrame] = {}
-    for table in LOAD_ORDER:  # parents first; children read the staged parents
-        staged[table] = staging.replace(m.clean(table), table)
-        m._clean[table] = staged[table]
-    report = store.replace(validation_report(m, staged), "clean/_validation")
+    """Rebuild all six clean tables; returns (table_name, row_count) as written.
+
+    The checks run first, over the loaders' plans: they read only keys and the
+    checked columns, so this pass shuffles narrow rows. The report is kept; in
+    strict mode any violation stops here, before a single table is touched.
+    Then each table is written once, parents first, and children are joined
+    against the written parents rather than recomputing them.
+    """
+    checked = Marketplace(spark, raw_dir)
+    report = store.replace(validation_report(checked, checked.clean_tables()), "clean/_validation")
     bad = report.filter(F.col("violations") > 0)
     if strict and bad.limit(1).count():
         raise ValueError("validation failed; nothing was written: "
                          + str([r.asDict() for r in bad.collect()]))
+    m = Marketplace(spark, raw_dir)
     counts = []
-    for table in LOAD_ORDER:
-        written = store.replace(staging.read(table), f"clean/{table}")
+    for table in LOAD_ORDER:  # parents first; children read the written parents
+        written = store.replace(m.clean(table), f"clean/{table}")
+        m._clean[table] = written
         counts.append((table, written.count()))
     return spark.createDataFrame(sorted(counts), "table_name string, row_count long")
 
