@@ -98,10 +98,11 @@ class Marketplace:
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, reader=read_raw):
         self.spark = spark
         self.raw_dir = raw_dir
         self.max_broadcast_rows = max_broadcast_rows
+        self.reader = reader  # (spark, raw_dir, table, with_order) -> DataFrame
         self._raw: dict[tuple[str, bool], DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
         self._catalogue: dict[str, DataFrame] = {}
@@ -109,7 +110,7 @@ class Marketplace:
     def raw(self, table: str, with_order: bool = True) -> DataFrame:
         key = (table, with_order)
         if key not in self._raw:
-            self._raw[key] = read_raw(self.spark, self.raw_dir, table, with_order)
+            self._raw[key] = self.reader(self.spark, self.raw_dir, table, with_order)
         return self._raw[key]
 
     def catalogue(self, table: str) -> DataFrame:
