@@ -212,6 +212,14 @@ def delivery_days_quartiles_approx(spark: SparkSession, raw_dir: str) -> DataFra
     return DR.delivery_days_quartiles_approx(_docs(spark, raw_dir))
 
 
+def monthly_delivery_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return DR.monthly_delivery_trend(_docs(spark, raw_dir))
+
+
+def route_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return DR.route_lateness(_docs(spark, raw_dir))
+
+
 # --- late-delivery model
 # Model runs trained by this process, per store, so the evaluation jobs share one forest.
 _MODEL_RUNS: dict[str, M.ModelRun] = {}

@@ -127,6 +127,35 @@ def delivery_days_quartiles_approx(docs: DataFrame, accuracy: int = 1000) -> Dat
         F.col("m.q")[1].cast("int").alias("p50"), F.col("m.q")[2].cast("int").alias("p75"))
 
 
+def monthly_delivery_trend(docs: DataFrame) -> DataFrame:
+    """Per purchase month: orders, late orders, late percentage and mean actual and
+    promised days (document values), oldest month first. NULL purchase times form
+    their own group, last."""
+    month = F.substring("purchased_at", 1, 7)
+    agg = docs.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("delivery.late")).alias("late"),
+        F.avg("delivery.actual_days").alias("avg_actual_days"),
+        F.avg("delivery.promised_days").alias("avg_promised_days"))
+    return agg.select("month", "orders", "late", safe_percent("late", "orders").alias("late_pct"),
+                      "avg_actual_days", "avg_promised_days").orderBy(F.col("month").asc_nulls_last())
+
+
+def route_lateness(docs: DataFrame, minimum: int = 20) -> DataFrame:
+    """Per shipping route (seller state -> customer state) with at least ``minimum``
+    orders: orders, late orders, late rate (0-1) and mean days beyond the promise,
+    worst rate first, ties by route."""
+    extra = F.col("delivery.actual_days") - F.col("delivery.promised_days")
+    agg = docs.groupBy(F.col("seller.state").alias("seller_state"),
+                       F.col("customer.state").alias("customer_state")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("delivery.late")).alias("late"),
+        F.avg(extra).alias("avg_extra_days"))
+    return (agg.filter(F.col("orders") >= minimum)
+            .withColumn("late_rate", F.col("late") / F.col("orders"))
+            .select("seller_state", "customer_state", "orders", "late", "late_rate", "avg_extra_days")
+            .orderBy(F.col("late_rate").desc(), F.col("seller_state").asc_nulls_last(),
+                     F.col("customer_state").asc_nulls_last()))
+
+
 # --- Reference SQL (DuckDB), over the documents CTE of ``documents.DOCUMENTS_CTE_SQL``.
 def _with_docs(select: str) -> str:
     from ordersight.plans.documents import DOCUMENTS_CTE_SQL
@@ -199,3 +228,18 @@ SELECT count(*) AS total, count(*) FILTER (WHERE late) AS late,
        100.0 * count(*) FILTER (WHERE late) / NULLIF(count(*), 0) AS late_pct
 FROM docs
 """)
+
+MONTHLY_DELIVERY_TREND_SQL = _with_docs("""
+SELECT substr(purchased_at, 1, 7) AS month, count(*) AS orders, count(*) FILTER (WHERE late) AS late,
+       100.0 * count(*) FILTER (WHERE late) / count(*) AS late_pct,
+       avg(actual_days) AS avg_actual_days, avg(promised_days) AS avg_promised_days
+FROM docs GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+""")
+
+ROUTE_LATENESS_SQL = _with_docs("""
+SELECT seller_state, customer_state, count(*) AS orders, count(*) FILTER (WHERE late) AS late,
+       count(*) FILTER (WHERE late) / count(*) AS late_rate,
+       avg(actual_days - promised_days) AS avg_extra_days
+FROM docs GROUP BY seller_state, customer_state HAVING count(*) >= 20
+ORDER BY late_rate DESC, seller_state ASC NULLS LAST, customer_state ASC NULLS LAST
+""")

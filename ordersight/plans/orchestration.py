@@ -103,10 +103,13 @@ DOCUMENT_REPORTS = {
     "sellers_by_late_rate": DR.sellers_by_late_rate,
     "late_rate_order_grain": DR.late_rate_order_grain,
     "delivery_days_quartiles_approx": DR.delivery_days_quartiles_approx,
+    "monthly_delivery_trend": DR.monthly_delivery_trend,
+    "route_lateness": DR.route_lateness,
 }
 
 # Document fields any report reads.
-REPORT_FIELDS = ["order_id", "status", "customer", "seller", "product", "delivery", "review"]
+REPORT_FIELDS = ["order_id", "status", "purchased_at", "customer", "seller", "product",
+                 "delivery", "review"]
 
 
 def document_report_suite(store: Store, docs: DataFrame) -> DataFrame:

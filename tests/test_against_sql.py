@@ -65,6 +65,8 @@ CASES = [
     (jobs.full_refresh_load, L.TABLE_ROW_COUNTS_SQL, False),
     (jobs.stream_lateness_by_status, RR.LATENESS_BY_STATUS_SQL, True),
     (jobs.stream_delivery_day_buckets, DR.DELIVERY_DAY_BUCKETS_SQL, True),
+    (jobs.monthly_delivery_trend, DR.MONTHLY_DELIVERY_TREND_SQL, True),
+    (jobs.route_lateness, DR.ROUTE_LATENESS_SQL, True),
 ]
 
 
