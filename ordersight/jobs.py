@@ -27,8 +27,17 @@ from ordersight.streaming import lateness as SL
 from ordersight.sources.store import Store
 
 
+# Stores whose six clean tables were written by this process (full refresh).
+_LOADED: set[str] = set()
+
+
 def _market(spark: SparkSession, raw_dir: str) -> Marketplace:
+    """The clean tables: read from the store once a full refresh in this process
+    has written them (load once, report many), else planned from the exports."""
     configure(spark)
+    store = Store.for_input(spark, raw_dir)
+    if store.root in _LOADED:
+        return P.StoredMarketplace(spark, raw_dir, store)
     return Marketplace(spark, raw_dir)
 
 
@@ -39,8 +48,10 @@ def _docs(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- loaders: each replaces its clean table and returns it as stored
 def _load(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    m = _market(spark, raw_dir)
-    return Store.for_input(spark, raw_dir).replace(m.clean(table), f"clean/{table}")
+    configure(spark)
+    store = Store.for_input(spark, raw_dir)
+    _LOADED.discard(store.root)  # one table is being replaced: plan from the exports again
+    return store.replace(Marketplace(spark, raw_dir).clean(table), f"clean/{table}")
 
 
 def load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -359,7 +370,11 @@ def readiness_gates(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- pipelines
 def full_refresh_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     configure(spark)
-    return P.full_refresh_load(spark, raw_dir, Store.for_input(spark, raw_dir))
+    store = Store.for_input(spark, raw_dir)
+    _LOADED.discard(store.root)
+    out = P.full_refresh_load(spark, raw_dir, store)
+    _LOADED.add(store.root)
+    return out
 
 
 def document_report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:

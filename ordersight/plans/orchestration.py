@@ -43,7 +43,8 @@ class StoredMarketplace(Marketplace):
         return self.clean("order_reviews")
 
     def item_lines(self, typed: bool = True) -> DataFrame:
-        return self.clean("order_items")
+        # raw values (for the type-fit check) still come from the export
+        return self.clean("order_items") if typed else super().item_lines(typed=False)
 
 
 def validation_report(m: Marketplace, staged: dict[str, DataFrame]) -> DataFrame:

@@ -93,3 +93,16 @@ def test_master_join_sorted_nulls_last(spark, data_dir):
     non_null = [v for v in values if v is not None]
     assert non_null == sorted(non_null)
     assert values[len(non_null):] == [None] * (len(values) - len(non_null))
+
+
+def test_reports_over_stored_clean_tables(spark, data_dir):
+    """After a full refresh the reports read the stored clean tables; same answers."""
+    raw = f"{data_dir}/odd"
+    jobs.full_refresh_load(spark, raw)
+    assert isinstance(jobs._market(spark, raw), jobs.P.StoredMarketplace)
+    for job, sql, ordered in CASES:
+        if job.__name__.startswith("load_"):
+            continue
+        assert_same(job(spark, raw), sql, raw, ordered)
+    jobs.load_orders(spark, raw)  # replacing one table goes back to planning from the exports
+    assert not isinstance(jobs._market(spark, raw), jobs.P.StoredMarketplace)
