@@ -236,3 +236,20 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         "delivery.promised_days", "delivery.actual_days", "delivery.late",
         F.col("review.score").alias("review_score"), F.col("review.title").alias("review_title"),
         F.col("review.text").alias("review_text"))
+
+
+PROBLEM_ORDERS_FLAT_SQL = DOCUMENTS_CTE_SQL + """
+SELECT order_id, status, customer_state, category, actual_days, promised_days, review_score, review_title
+FROM docs WHERE late AND review_score > 0 AND review_score <= 2
+ORDER BY order_id LIMIT 10
+"""
+
+READINESS_GATES_SQL = DOCUMENTS_CTE_SQL + """
+SELECT 'orders' AS gate, (SELECT count(*) FROM clean_orders) AS observed, 1000 AS minimum,
+       (SELECT count(*) FROM clean_orders) >= 1000 AS passed
+UNION ALL
+SELECT 'orders_with_delivery', (SELECT count(customer_delivery_timestamp) FROM clean_orders), 500,
+       (SELECT count(customer_delivery_timestamp) FROM clean_orders) >= 500
+UNION ALL
+SELECT 'model_rows', (SELECT count(*) FROM docs), 50, (SELECT count(*) FROM docs) >= 50
+"""

@@ -251,3 +251,26 @@ ORPHAN_ITEMS_SQL = _clean("""
 SELECT order_id, item_seq FROM clean_order_items
 WHERE product_id NOT IN (SELECT product_id FROM clean_products)
 """)
+
+
+def _scorecard_sql() -> str:
+    pk = "\nUNION ALL\n".join(
+        f"SELECT 'primary_key' AS \"check\", '{t}' AS table_name, 'key' AS subject, "
+        f"(SELECT count(*) FROM pkv WHERE pkv.table_name = '{t}') AS violations" for t in LOAD_ORDER)
+    body = PRIMARY_KEY_VIOLATIONS_SQL[len(_clean("")):]
+    nn = "\nUNION ALL\n".join(
+        f"SELECT 'not_null', '{t}', '{c}', count(*) - count({c}) FROM clean_{t}" for t, c in NOT_NULL)
+    rng = RANGE_VIOLATIONS_SQL[len(_clean("")):]
+    clean_name = {raw: clean for clean, raw in CLEAN_SOURCE.items()}
+    fk = "\nUNION ALL\n".join(
+        f"SELECT 'foreign_key', '{clean_name[child]}', '{ccol}', count(*) FROM {child} "
+        f"WHERE {ccol} IS NOT NULL AND {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"
+        for child, ccol, parent, pcol in FOREIGN_KEYS)
+    tf = TYPE_FIT_VIOLATIONS_SQL[len(_clean(_RAW_VALUE_SQL)):]
+    return (_clean(_RAW_VALUE_SQL) + f", pkv AS ({body}), rngv AS ({rng}), tfv AS ({tf})\n"
+            + pk + "\nUNION ALL\n" + nn
+            + "\nUNION ALL\nSELECT 'range', table_name, rule, violations FROM rngv\nUNION ALL\n"
+            + fk + "\nUNION ALL\nSELECT 'type_fit', table_name, column_name, violations FROM tfv")
+
+
+DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()

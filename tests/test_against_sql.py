@@ -67,6 +67,8 @@ CASES = [
     (jobs.stream_delivery_day_buckets, DR.DELIVERY_DAY_BUCKETS_SQL, True),
     (jobs.monthly_delivery_trend, DR.MONTHLY_DELIVERY_TREND_SQL, True),
     (jobs.route_lateness, DR.ROUTE_LATENESS_SQL, True),
+    (jobs.data_quality_scorecard, Q.DATA_QUALITY_SCORECARD_SQL, False),
+    (jobs.readiness_gates, DOC.READINESS_GATES_SQL, False),
 ]
 
 
