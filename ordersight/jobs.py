@@ -27,6 +27,10 @@ from ordersight.streaming import lateness as SL
 from ordersight.sources.store import Store
 
 
+# Layout version of state that outlives a process (stream progress, staged-run log); a
+# new layout starts from fresh folders instead of resuming state it cannot read.
+STATE_VERSION = 1
+
 # Stores whose six clean tables were written by this process (full refresh).
 _LOADED: set[str] = set()
 
@@ -384,14 +388,15 @@ def document_report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def staged_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     configure(spark)
-    return P.staged_run(spark, raw_dir, Store.for_input(spark, raw_dir, "staged_run"))
+    return P.staged_run(spark, raw_dir,
+                        Store.for_input(spark, raw_dir, f"staged_run_v{STATE_VERSION}"))
 
 
 # --- streams: consume what has arrived, then return the maintained result
 def _stream_store(spark: SparkSession, raw_dir: str, stream: str) -> Store:
     """Each stream keeps its own landing area, state and progress."""
     configure(spark)
-    return Store.for_input(spark, raw_dir, f"stream_{stream}")
+    return Store.for_input(spark, raw_dir, f"stream_{stream}_v{STATE_VERSION}")
 
 
 def stream_order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
