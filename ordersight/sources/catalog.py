@@ -7,6 +7,7 @@ loaders, so defining them again (or reloading the data) never copies rows.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.schemas import CLEAN_COLUMNS, DECIMALS, LOAD_ORDER
@@ -72,3 +73,25 @@ def register_clean_tables(spark: SparkSession, store: Store, prefix: str = "") -
                                   schema=clean_schema(table), description=TABLE_COMMENTS[table])
         names.append(name)
     return names
+
+
+def literal_rows(spark: SparkSession, table: str, rows: list[tuple]):
+    """Literal rows of a clean table, given by position; timestamp and decimal
+    columns may be given as text and are coerced to the declared types."""
+    schema = clean_schema(table)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text_rows = [tuple(None if v is None else str(v) for v in r) for r in rows]
+    df = spark.createDataFrame(text_rows, as_text)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        cols.append((F.to_timestamp_ntz(c) if isinstance(f.dataType, T.TimestampNTZType)
+                     else c.cast(f.dataType)).alias(f.name))
+    return df.select(cols)
+
+
+def insert_rows(spark: SparkSession, table_name: str, table: str, rows: list[tuple]) -> int:
+    """Append literal rows to a registered clean table; returns rows appended."""
+    df = literal_rows(spark, table, rows)
+    df.write.insertInto(table_name)
+    return len(rows)

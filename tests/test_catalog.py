@@ -18,3 +18,20 @@ def test_registered_tables_match_the_store(spark, data_dir):
     cols = {c.name: c for c in spark.catalog.listColumns("test_order_items")}
     assert cols["price"].dataType == "decimal(10,2)"
     assert cols["price"].description == "Item price in currency units"
+
+
+def test_literal_rows_are_coerced_and_appended(spark, data_dir):
+    from ordersight.sources.catalog import insert_rows, literal_rows
+    rows = [("o-lit", "c-lit", "delivered", "2018-03-12 10:30:00", None, None,
+             "2018-03-19 14:00:00", "2018-03-21 23:59:59")]
+    df = literal_rows(spark, "orders", rows)
+    r = df.first()
+    assert r.purchase_timestamp.day == 12 and r.approved_at is None
+    store = Store(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    P.full_refresh_load(spark, f"{data_dir}/sf0.001", store)
+    register_clean_tables(spark, store, prefix="lit_")
+    before = spark.table("lit_orders").count()
+    assert insert_rows(spark, "lit_orders", "orders", rows) == 1
+    assert spark.table("lit_orders").count() == before + 1
+    items = literal_rows(spark, "order_items", [("o-lit", 1, "p", "s", None, "189.90", "25.5")]).first()
+    assert str(items.price) == "189.90" and str(items.freight_value) == "25.50"
