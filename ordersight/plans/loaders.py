@@ -12,7 +12,6 @@ until a caller writes them (``full_refresh_load``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordersight.functions.numbers import nan_to_null
 from ordersight.operators.dedup import keep_first
