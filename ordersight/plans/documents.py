@@ -24,7 +24,6 @@ from ordersight.plans.extract import (
     cleaned_volume,
     cleaned_weight,
     delivered_filter,
-    orders_with_customers,
     payment_rollup,
 )
 from ordersight.plans.loaders import CLEAN_TABLES_SQL, Marketplace
@@ -65,17 +64,38 @@ def build_documents(m: Marketplace, no_title: str = NO_REVIEW_TITLE,
                     no_text: str = NO_REVIEW_TEXT, no_payment: str = NO_PAYMENT_TYPE,
                     no_category: str = NO_CATEGORY) -> DataFrame:
     """Documents of the delivered orders, as a lazy plan."""
-    orders = delivered_filter(orders_with_customers(m))
+    return assemble_documents(
+        m, m.first_orders(), first_item_per_order(m), first_review_per_order(m),
+        payment_rollup(m.raw("order_payments", with_order=False)),
+        no_title=no_title, no_text=no_text, no_payment=no_payment, no_category=no_category)
+
+
+def assemble_documents(m: Marketplace, first_orders: DataFrame, items: DataFrame,
+                       reviews: DataFrame, payments: DataFrame,
+                       no_title: str = NO_REVIEW_TITLE, no_text: str = NO_REVIEW_TEXT,
+                       no_payment: str = NO_PAYMENT_TYPE,
+                       no_category: str = NO_CATEGORY) -> DataFrame:
+    """Documents from the per-order picks.
+
+    ``first_orders``: the first header row per order (clean column names);
+    ``items``: (order_id, product_id, seller_id) of the chosen item;
+    ``reviews``: (order_id, review_score, comment_title, comment_message) of the
+    chosen review; ``payments``: the payment roll-up per order. Customers,
+    products and sellers come from ``m``.
+    """
+    customers = m.clean("customers").select(
+        "customer_id", "customer_unique_id", F.col("city").alias("customer_city"),
+        F.col("state").alias("customer_state"))
+    orders = delivered_filter(first_orders.join(customers, "customer_id"))
     products = m.catalogue("products").select(
         "product_id", normalize_category("category_name", no_category).alias("category"),
         cleaned_weight().alias("p_weight"), cleaned_volume().alias("p_volume"))
     sellers = m.catalogue("sellers").select(
         "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"))
-    pay = payment_rollup(m.raw("order_payments", with_order=False))
 
-    joined = (orders.join(first_item_per_order(m), "order_id")
-              .join(first_review_per_order(m), "order_id", "left")
-              .join(pay, "order_id", "left")
+    joined = (orders.join(items, "order_id")
+              .join(reviews, "order_id", "left")
+              .join(payments, "order_id", "left")
               .join(products, "product_id")
               .join(sellers, "seller_id"))
 

@@ -1,0 +1,114 @@
+"""Per-key state functions of the streams, in plain pandas.
+
+Spark runs them on the executors, one group of rows per key and micro-batch.
+The module is pickled by value, so executors need pandas but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# arrival-order columns (file, row in file), as added by the stream readers
+FILE_COL = "_src_file"
+ROW_COL = "_src_row"
+
+REVIEW_COLS = ["review_id", "order_id", "review_score", "review_comment_title",
+               "review_comment_message", "review_creation_date", FILE_COL, ROW_COL]
+REVIEW_OUT = ("review_id string, order_id string, review_score int, review_comment_title string, "
+              "review_comment_message string, review_creation_date string")
+LATE_HEADER = ("order_id string, customer_id string, order_status string, "
+               "customer_delivery_timestamp string, estimated_delivery_date string")
+
+
+def first_review_copy(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    pdf = pd.concat(list(pdfs)).sort_values([FILE_COL, ROW_COL]).head(1)
+    state.update((True,))
+    yield pdf[[c for c in REVIEW_COLS if c not in (FILE_COL, ROW_COL)]]
+
+
+ORDER_STATE = (
+    "h boolean, customer_id string, order_status string, purchase_timestamp string, "
+    "customer_delivery_timestamp string, estimated_delivery_date string, "
+    "item_seq int, product_id string, seller_id string, "
+    "creation string, review_id string, review_score int, comment_title string, comment_message string, "
+    "pay boolean, pay_seq int, payment_type string, payment_installments int, payment_sum string")
+ORDER_OUT = "order_id string, " + ORDER_STATE
+_STATE_FIELDS = [f.strip().split(" ")[0] for f in ORDER_STATE.split(",")]
+HEADER_FIELDS = ["customer_id", "order_status", "purchase_timestamp", "customer_delivery_timestamp",
+           "estimated_delivery_date"]
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+
+def _money(v) -> Decimal:
+    return Decimal(repr(float(v))).quantize(Decimal("1e-10"))
+
+
+def update_order(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    s = dict(zip(_STATE_FIELDS, state.get)) if state.exists else {f: None for f in _STATE_FIELDS}
+    pdf = pd.concat(list(pdfs))
+    tag = pdf["_table"]
+
+    heads = pdf[tag == "order_headers"]
+    if not s["h"] and len(heads):
+        first = heads.sort_values([FILE_COL, ROW_COL]).iloc[0]
+        s.update({c: _none(first[c]) for c in HEADER_FIELDS})
+        s["h"] = True
+
+    items = pdf[tag == "order_items"]
+    for _, r in items.iterrows():
+        cand = (int(r["item_seq"]), r["product_id"], r["seller_id"])
+        cur = (s["item_seq"], s["product_id"], s["seller_id"])
+        if s["item_seq"] is None or cand < cur:
+            s["item_seq"], s["product_id"], s["seller_id"] = cand
+
+    reviews = pdf[tag == "first_reviews"]
+    for _, r in reviews.iterrows():
+        cand = (r["review_creation_date"], r["review_id"])
+        if s["review_id"] is None or cand < (s["creation"], s["review_id"]):
+            s.update(creation=r["review_creation_date"], review_id=r["review_id"],
+                     review_score=_none(r["review_score"]), comment_title=_none(r["review_comment_title"]),
+                     comment_message=_none(r["review_comment_message"]))
+            if s["review_score"] is not None:
+                s["review_score"] = int(s["review_score"])
+
+    pays = pdf[tag == "order_payments"]
+    if len(pays):
+        total = Decimal(s["payment_sum"]) if s["payment_sum"] else Decimal(0)
+        for _, r in pays.iterrows():
+            total += _money(r["payment_value"])
+            inst = _none(r["payment_installments"])
+            if inst is not None and (s["payment_installments"] is None or int(inst) > s["payment_installments"]):
+                s["payment_installments"] = int(inst)
+            ptype = _none(r["payment_type"])
+            if ptype is not None:
+                cand = (int(r["payment_sequential"]), ptype)
+                if s["payment_type"] is None or cand < (s["pay_seq"], s["payment_type"]):
+                    s["pay_seq"], s["payment_type"] = cand
+        s["payment_sum"] = str(total)
+        s["pay"] = True
+
+    state.update(tuple(s[f] for f in _STATE_FIELDS))
+    yield pd.DataFrame([{"order_id": key[0], **s}])
+
+
+def first_header(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    pdf = pd.concat(list(pdfs)).sort_values([FILE_COL, ROW_COL]).head(1)
+    state.update((True,))
+    yield pdf[["order_id", "customer_id", "order_status", "customer_delivery_timestamp",
+               "estimated_delivery_date"]]
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
