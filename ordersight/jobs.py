@@ -22,14 +22,13 @@ from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
 from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
-from ordersight.streaming import documents as SD
-from ordersight.streaming import lateness as SL
+from ordersight.streaming import stateful as SS
 from ordersight.sources.store import Store
 
 
 # Layout version of state that outlives a process (stream progress, staged-run log); a
 # new layout starts from fresh folders instead of resuming state it cannot read.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 # Stores whose six clean tables were written by this process (full refresh).
 _LOADED: set[str] = set()
@@ -401,17 +400,17 @@ def _stream_store(spark: SparkSession, raw_dir: str, stream: str) -> Store:
 
 def stream_order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = _stream_store(spark, raw_dir, "documents")
-    SD.run_document_stream(spark, raw_dir, store)
-    return SD.streamed_documents(store)
+    SS.run_document_stream(spark, raw_dir, store)
+    return SS.streamed_documents(store)
 
 
 def stream_delivery_day_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = _stream_store(spark, raw_dir, "documents")
-    SD.run_document_stream(spark, raw_dir, store)
-    return SD.streamed_day_buckets(store)
+    SS.run_document_stream(spark, raw_dir, store)
+    return SS.streamed_day_buckets(store)
 
 
 def stream_lateness_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = _stream_store(spark, raw_dir, "lateness")
-    SL.run_lateness_stream(spark, raw_dir, store)
-    return SL.streamed_lateness(store)
+    SS.run_lateness_stream(spark, raw_dir, store)
+    return SS.streamed_lateness(store)
