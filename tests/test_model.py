@@ -66,3 +66,29 @@ def test_encoding_codes_are_dense(spark, raw):
     for r in codes.groupBy("feature").agg(F.min("code").alias("lo"), F.max("code").alias("hi"),
                                            F.count("*").alias("k")).collect():
         assert r.lo == 0 and r.hi == r.k - 1
+
+
+def test_forest_shape_and_end_to_end_metrics(spark, raw):
+    trees = jobs.forest_train(spark, raw).collect()
+    assert len(trees) == 200 and all(t.depth <= 12 for t in trees)
+    metrics = {r.metric: r.value for r in jobs.late_delivery_model(spark, raw).collect()}
+    rep = {r.label: r for r in jobs.classification_report(spark, raw).collect()}
+    assert metrics["test_rows"] == rep["accuracy"].support
+    assert metrics["test_late"] == rep["1"].support
+    assert metrics["accuracy"] == pytest.approx(rep["accuracy"].precision)
+    assert metrics["f1_late"] == pytest.approx(rep["1"].f1)
+    assert metrics["roc_auc"] == pytest.approx(jobs.roc_auc(spark, raw).first().auc)
+    assert all(0.0 <= metrics[k] <= 1.0 for k in
+               ("accuracy", "precision_late", "recall_late", "f1_late", "roc_auc"))
+    if metrics["test_late"] >= 30:
+        assert metrics["roc_auc"] >= 0.70
+
+
+def test_model_needs_fifty_rows(spark):
+    rows = spark.createDataFrame(
+        [(f"o{i}", i % 2, 10, 5, "a", 1.0, 1.0, "SP", "SP", "boleto", 1.0, 1, 5) for i in range(20)],
+        "order_id string, late int, promised_days int, actual_days int, category string, "
+        "weight_g double, volume_cm3 double, customer_state string, seller_state string, "
+        "payment_type string, payment_value double, payment_installments int, review_score int")
+    with pytest.raises(ValueError):
+        M.train_and_score(rows)

@@ -76,3 +76,16 @@ def test_item_key_repeats_brute_force(spark, data_dir):
     got = {r.key_value: r.occurrences for r in
            jobs.primary_key_violations(spark, f"{data_dir}/odd").collect() if r.table_name == "order_items"}
     assert got == want
+
+
+def test_report_suite_writes_each_report(spark, data_dir):
+    raw = f"{data_dir}/sf0.001"
+    docs = jobs.order_documents(spark, raw)
+    store = fresh_store(spark)
+    summary = {r.report: r.rows for r in P.document_report_suite(store, docs).collect()}
+    assert set(summary) == set(P.DOCUMENT_REPORTS)
+    for name, report in P.DOCUMENT_REPORTS.items():
+        want = report(docs)
+        got = store.read(f"reports/{name}")
+        assert got.count() == summary[name] == want.count()
+        assert got.exceptAll(want.select(got.columns)).count() == 0
