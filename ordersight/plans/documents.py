@@ -147,11 +147,13 @@ def store_documents(store: Store, docs: DataFrame) -> DataFrame:
 _BUILT: set[str] = set()
 
 
-def stored_documents(spark: SparkSession, raw_dir: str, rebuild: bool = False) -> DataFrame:
-    """The stored documents of an input folder, building them once per process."""
+def stored_documents(spark: SparkSession, raw_dir: str, rebuild: bool = False,
+                     market: Marketplace | None = None) -> DataFrame:
+    """The stored documents of an input folder, building them once per process
+    (from ``market``'s clean tables, by default planned from the exports)."""
     store = Store.for_input(spark, raw_dir)
     if rebuild or store.root not in _BUILT:
-        store_documents(store, build_documents(Marketplace(spark, raw_dir)))
+        store_documents(store, build_documents(market or Marketplace(spark, raw_dir)))
         _BUILT.add(store.root)
     return store.read(DOCUMENTS, DOCUMENT_SCHEMA)
 

@@ -61,6 +61,9 @@ def master_join(m: Marketplace) -> DataFrame:
 
 
 def delivered_filter(orders: DataFrame) -> DataFrame:
+    """Delivered orders with a delivery time. Applied to first copies only: a later
+    copy of an order may be delivered while its first copy is not, so this filter
+    must stay above the keep-first step (it cannot be pushed into the scan)."""
     return orders.filter((F.col("order_status") == "delivered")
                          & F.col("customer_delivery_timestamp").isNotNull())
 

@@ -102,6 +102,7 @@ def test_reports_over_stored_clean_tables(spark, data_dir):
     raw = f"{data_dir}/odd"
     jobs.full_refresh_load(spark, raw)
     assert isinstance(jobs._market(spark, raw), jobs.P.StoredMarketplace)
+    assert_same(DOC.flatten_documents(jobs.order_documents(spark, raw)), DOC.DOCUMENTS_FLAT_SQL, raw)
     for job, sql, ordered in CASES:
         if job.__name__.startswith("load_"):
             continue
