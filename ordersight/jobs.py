@@ -45,7 +45,8 @@ def _market(spark: SparkSession, raw_dir: str) -> Marketplace:
 
 
 def _docs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return DOC.stored_documents(spark, raw_dir, market=_market(spark, raw_dir))
+    configure(spark)
+    return DOC.stored_documents(spark, raw_dir, market=lambda: _market(spark, raw_dir))
 
 
 # --- loaders: each replaces its clean table and returns it as stored
@@ -112,7 +113,7 @@ def product_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- documents
 def order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the documents (replacing earlier ones); return them as stored."""
-    return DOC.stored_documents(spark, raw_dir, rebuild=True, market=_market(spark, raw_dir))
+    return DOC.stored_documents(spark, raw_dir, rebuild=True, market=lambda: _market(spark, raw_dir))
 
 
 def late_order_json(spark: SparkSession, raw_dir: str) -> DataFrame:

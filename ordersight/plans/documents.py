@@ -148,12 +148,16 @@ _BUILT: set[str] = set()
 
 
 def stored_documents(spark: SparkSession, raw_dir: str, rebuild: bool = False,
-                     market: Marketplace | None = None) -> DataFrame:
-    """The stored documents of an input folder, building them once per process
-    (from ``market``'s clean tables, by default planned from the exports)."""
+                     market=None) -> DataFrame:
+    """The stored documents of an input folder, building them once per process.
+
+    ``market`` is called only when a build is needed and gives the clean
+    tables to build from (by default, planned from the exports).
+    """
     store = Store.for_input(spark, raw_dir)
     if rebuild or store.root not in _BUILT:
-        store_documents(store, build_documents(market or Marketplace(spark, raw_dir)))
+        m = market() if market is not None else Marketplace(spark, raw_dir)
+        store_documents(store, build_documents(m))
         _BUILT.add(store.root)
     return store.read(DOCUMENTS, DOCUMENT_SCHEMA)
 
