@@ -78,3 +78,22 @@ def read_csv_export(spark: SparkSession, raw_dir: str, table: str, with_order: b
     cols = [_typed(f.name, f.dataType, tokens) for f in schema.fields]
     extra = [FILE_COL, ROW_COL] if with_order else []
     return df.select(*cols, *extra)
+
+
+def ingest_csv_exports(spark: SparkSession, csv_dir: str, raw_dir: str,
+                       null_tokens: list[str] | None = None) -> DataFrame:
+    """Convert ``<csv_dir>/<table>.csv`` exports into ``<raw_dir>/<table>.parquet``
+    folders that every job reads; returns (table, rows).
+
+    Rows are written sorted by their CSV file order (a range-partitioned sort, so
+    part files follow each other by name and rows keep their order inside each),
+    which keeps "first row in file order" the same after conversion.
+    """
+    out = []
+    for table in RAW_SCHEMAS:
+        df = read_csv_export(spark, csv_dir, table, null_tokens=null_tokens)
+        ordered = df.orderBy(FILE_COL, ROW_COL).drop(FILE_COL, ROW_COL)
+        path = f"{raw_dir.rstrip('/')}/{table}.parquet"
+        ordered.write.mode("overwrite").parquet(path)
+        out.append((table, spark.read.parquet(path).count()))
+    return spark.createDataFrame(out, "table string, rows long")

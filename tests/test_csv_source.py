@@ -56,3 +56,17 @@ def test_quoted_newlines_tokens_and_zip_codes(spark):
     assert read_csv_export(spark, folder, "customers").first().customer_zip_code_prefix == "01310"
     plain = read_csv_export(spark, folder, "order_reviews").orderBy("_src_row").first()
     assert plain.review_comment_title == "NA"
+
+
+def test_ingested_csv_gives_the_same_clean_tables(spark, data_dir):
+    from ordersight.sources.csv import ingest_csv_exports
+    src = f"{data_dir}/odd"
+    csv_dir = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    raw_dir = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    _to_csv(src, csv_dir)
+    counts = dict(ingest_csv_exports(spark, csv_dir, raw_dir).collect())
+    assert counts["order_items"] == pq.read_metadata(os.path.join(src, "order_items.parquet")).num_rows
+    a, b = L.Marketplace(spark, raw_dir), L.Marketplace(spark, src)
+    for t in ["customers", "products", "orders", "order_reviews"]:
+        assert a.clean(t).exceptAll(b.clean(t)).count() == 0, t
+        assert b.clean(t).exceptAll(a.clean(t)).count() == 0, t
