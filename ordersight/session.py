@@ -7,10 +7,10 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs expect: zone-less timestamps are compared as written, AQE re-plans
-# joins and coalesces shuffle partitions from runtime sizes, and skewed joins are split.
+# Settings the jobs rely on: AQE re-plans joins and coalesces shuffle partitions from
+# runtime sizes, and splits skewed join partitions. The session time zone is left alone:
+# every date rule works on zone-less values and gives the same answer in any zone.
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
