@@ -37,9 +37,10 @@ MIN_MODEL_ROWS = 50
 # per split, Gini impurity, bootstrap samples, seed 42.
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5,
                      featureSubsetStrategy="3", impurity="gini", bootstrap=True, seed=42)
-# Training settings that change speed, not the model: more tree nodes split per pass
-# over the data, and node ids cached with the rows instead of re-derived each pass.
-TRAINING_SETTINGS = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+# Training settings that change speed, not the model: node ids are cached with the rows
+# instead of re-derived on each pass. Histogram memory stays at MLlib's default (256 MB per
+# task), which stays safe however many tasks share an executor.
+TRAINING_SETTINGS = dict(cacheNodeIds=True)
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -147,6 +148,10 @@ def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int,
     """Fit the weighted forest. Codes are used as ordered numbers, so ``max_bins``
     must reach the largest code count to keep every category separable."""
     weighted = train_rows.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
+    # Spread the rows over every core for the many passes training makes; hash placement
+    # and a sort within partitions keep the bootstrap samples, hence the forest, repeatable.
+    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
+    weighted = weighted.repartition(parallelism, "order_id").sortWithinPartitions("order_id")
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 maxBins=max_bins, **TRAINING_SETTINGS, **(params or FOREST_PARAMS))
     return rf.fit(assemble(weighted))
