@@ -19,22 +19,26 @@ DAY_EDGES = [0, 7, 14, 21, 30, 60, 90]
 DAY_EDGES_WIDE = [0, 5, 10, 15, 20, 30, 60, 120]
 
 
-def delivery_outcomes(docs: DataFrame) -> DataFrame:
-    """Orders and unrounded mean actual days, on time first."""
-    return (docs.groupBy(F.col("delivery.late").alias("late"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.avg("delivery.actual_days").alias("avg_actual_days"))
-            .orderBy("late"))
-
-
-def top_late_states(docs: DataFrame, k: int = 10) -> DataFrame:
-    """States with most late orders and the mean days beyond the promise (1 dp)."""
+def delivery_outcomes(docs: DataFrame, with_mean: bool = True) -> DataFrame:
+    """Orders and unrounded mean actual days, on time first (``with_mean=False``:
+    counts only)."""
+    aggs = [F.count(F.lit(1)).alias("orders")]
+    if with_mean:
+        aggs.append(F.avg("delivery.actual_days").alias("avg_actual_days"))
+    return docs.groupBy(F.col("delivery.late").alias("late")).agg(*aggs).orderBy("late")
+
+
+def top_late_states(docs: DataFrame, k: int = 10, with_mean: bool = True) -> DataFrame:
+    """States with most late orders and the mean days beyond the promise (1 dp)
+    (``with_mean=False``: counts only)."""
     extra = F.col("delivery.actual_days") - F.col("delivery.promised_days")
     agg = (docs.filter(F.col("delivery.late"))
            .groupBy(F.col("customer.state").alias("state"))
            .agg(F.count(F.lit(1)).alias("late_orders"), F.avg(extra).alias("_avg")))
-    out = agg.select("state", "late_orders", round_half_even("_avg", 1).alias("avg_extra_days"))
-    return top_k(out, [F.col("late_orders").desc(), F.col("state").asc_nulls_last()], k)
+    cols = ["state", "late_orders"]
+    if with_mean:
+        cols.append(round_half_even("_avg", 1).alias("avg_extra_days"))
+    return top_k(agg.select(*cols), [F.col("late_orders").desc(), F.col("state").asc_nulls_last()], k)
 
 
 def worst_rated_categories(docs: DataFrame, limit: int = 15) -> DataFrame:

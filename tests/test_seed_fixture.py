@@ -115,3 +115,15 @@ def test_document_reports(spark, seed_dir):
 
 def test_gates_fail_on_tiny_data(spark, seed_dir):
     assert [r.passed for r in jobs.readiness_gates(spark, seed_dir).collect()] == [False, False, False]
+
+
+def test_report_variants(spark, seed_dir):
+    from ordersight.plans import document_reports as DR
+    docs = jobs.order_documents(spark, seed_dir)
+    assert rows(DR.delivery_outcomes(docs, with_mean=False)) == [(False, 3), (True, 2)]
+    assert rows(DR.top_late_states(docs, with_mean=False)) == [("PR", 1), ("RJ", 1)]
+    assert [r.category for r in DR.worst_rated_categories(docs, limit=2).collect()] == [
+        "toys", "furniture_decor"]
+    assert rows(DR.problem_order_count(docs, include_unrated=True)) == [(2,)]
+    wide = rows(DR.delivery_day_buckets(docs, DR.DAY_EDGES_WIDE))
+    assert sum(r[2] for r in wide) == 5
