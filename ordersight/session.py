@@ -48,5 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def store_root(spark: SparkSession, raw_dir: str) -> str:
     """A folder under the checkpoint root owned by one raw input folder."""
-    key = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:16]
+    name = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
+    key = hashlib.sha1(name.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/ordersight/{key}"
