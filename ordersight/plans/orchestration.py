@@ -12,6 +12,7 @@ reads it, skips finished stages and resumes at the first unfinished one.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +114,23 @@ REPORT_FIELDS = ["order_id", "status", "purchased_at", "customer", "seller", "pr
                  "delivery", "review"]
 
 
-def document_report_suite(store: Store, docs: DataFrame) -> DataFrame:
+def document_report_suite(store: Store, docs: DataFrame, concurrency: int = 4) -> DataFrame:
     """Read the documents once (the fields reports need, kept on the executors),
-    run every report, write each result; returns (report, rows)."""
+    run every report, write each result; returns (report, rows).
+
+    The reports are independent small jobs, so up to ``concurrency`` of them are
+    submitted at once and share the cluster instead of queueing one by one.
+    """
     cached = docs.select(*REPORT_FIELDS).persist()
+    cached.count()  # one read of the documents
+
+    def run(item):
+        name, report = item
+        return name, store.replace(report(cached), f"reports/{name}").count()
+
     try:
-        out = []
-        for name, report in DOCUMENT_REPORTS.items():
-            written = store.replace(report(cached), f"reports/{name}")
-            out.append((name, written.count()))
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            out = list(pool.map(run, DOCUMENT_REPORTS.items()))
     finally:
         cached.unpersist()
     return store.spark.createDataFrame(out, "report string, rows long")
