@@ -100,3 +100,28 @@ SELECT feature, value,
        CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "binary") - 1 AS INTEGER) AS code
 FROM v
 """)
+
+PROMISED_DAYS_HISTOGRAM_SQL = _with_docs("""
+, b AS (
+  SELECT CAST(late AS INTEGER) AS late,
+         CASE WHEN min(promised_days) = max(promised_days) THEN min(promised_days) - 0.5
+              ELSE CAST(min(promised_days) AS DOUBLE) END AS a,
+         CASE WHEN min(promised_days) = max(promised_days) THEN max(promised_days) + 0.5
+              ELSE CAST(max(promised_days) AS DOUBLE) END AS bb
+  FROM docs WHERE promised_days IS NOT NULL GROUP BY 1),
+w AS (SELECT late, a, (bb - a) / 20 AS w FROM b),
+x0 AS (
+  SELECT d.late, CAST(d.promised_days AS DOUBLE) AS x, w.a, w.w,
+         CAST(least(greatest(floor((d.promised_days - w.a) / w.w), 0), 19) AS INTEGER) AS i0
+  FROM (SELECT CAST(late AS INTEGER) AS late, promised_days FROM docs
+        WHERE promised_days IS NOT NULL) d JOIN w USING (late)),
+x1 AS (SELECT late, x, a, w, CASE WHEN x < a + i0 * w THEN i0 - 1 ELSE i0 END AS i1 FROM x0),
+x2 AS (SELECT late, CASE WHEN x >= a + (i1 + 1) * w AND i1 < 19 THEN i1 + 1 ELSE i1 END AS bin
+       FROM x1),
+c AS (SELECT late, bin, count(*) AS orders FROM x2 GROUP BY 1, 2),
+grid AS (SELECT late, a, w, CAST(g.i AS INTEGER) AS bin FROM w, range(20) AS g(i))
+SELECT grid.late, grid.bin, grid.a + grid.bin * grid.w AS lo, grid.a + (grid.bin + 1) * grid.w AS hi,
+       COALESCE(c.orders, 0) AS orders
+FROM grid LEFT JOIN c USING (late, bin)
+ORDER BY grid.late, grid.bin
+""")

@@ -69,6 +69,7 @@ CASES = [
     (jobs.route_lateness, DR.ROUTE_LATENESS_SQL, True),
     (jobs.data_quality_scorecard, Q.DATA_QUALITY_SCORECARD_SQL, False),
     (jobs.readiness_gates, DOC.READINESS_GATES_SQL, False),
+    (jobs.promised_days_histogram, EX.PROMISED_DAYS_HISTOGRAM_SQL, True),
 ]
 
 
