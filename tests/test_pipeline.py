@@ -89,3 +89,14 @@ def test_report_suite_writes_each_report(spark, data_dir):
         got = store.read(f"reports/{name}")
         assert got.count() == summary[name] == want.count()
         assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_scorecard_strict_mode(spark, data_dir):
+    from ordersight.plans import quality as Q
+    from ordersight.plans.loaders import Marketplace
+    card = Q.data_quality_scorecard(Marketplace(spark, f"{data_dir}/odd"))
+    assert card.filter("violations > 0").count() > 0
+    with pytest.raises(ValueError):
+        Q.data_quality_scorecard(Marketplace(spark, f"{data_dir}/odd"), strict=True)
+    checks = {r.check for r in card.select("check").distinct().collect()}
+    assert checks == {"primary_key", "not_null", "range", "foreign_key", "type_fit"}
