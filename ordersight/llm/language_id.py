@@ -60,16 +60,17 @@ def _trigrams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (code * np.uint32(2654435761)) >> np.uint32(20), counts
 
 
-def _fit_machine(x: np.ndarray, y: np.ndarray, strength: float = 1e-4, rounds: int = 300) -> tuple[np.ndarray, float]:
+def _fit_machine(x: np.ndarray, y: np.ndarray, strength: float = 1e-4, rounds: int = 200) -> tuple[np.ndarray, float]:
     """Squared-hinge linear machine by accelerated gradient steps; y is 1 or -1, classes weigh alike."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    y = y.astype(np.float32)
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
-    step = 1 / (2 * float((weight * (x * x).sum(1)).sum()) + strength)
+    step = np.float32(1 / (2 * float((weight * (x * x).sum(1)).sum()) + strength))
     for t in range(rounds):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        after = ahead + step * (2 * (weight * slack * y) @ x - strength * ahead)
-        w, ahead = after, after + t / (t + 3) * (after - w)
+        after = ahead + step * (2 * ((weight * slack * y) @ x) - np.float32(strength) * ahead)
+        w, ahead = after, after + np.float32(t / (t + 3)) * (after - w)
     return w[:-1], float(w[-1])
 
 

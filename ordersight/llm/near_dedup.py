@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
-from ordersight.llm.tables import documents, stored
+from ordersight.llm.tables import documents, stored, with_ids
 from ordersight.llm.words import groups, lower_white_space_splitter, mix, split_words, window_hashes
 
 SHINGLE = 5
@@ -202,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     postings = stored(prefix_postings(representatives))
     pairs = stored(candidate_pairs(postings.where(F.col("docs") <= SHORT_LIST), representatives))
     long_lists = postings.where(F.col("docs") > SHORT_LIST)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long_lists.select("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long_lists.select("doc_id"))
+    sets = stored(shingle_sets(with_ids(docs, wanted)).dropDuplicates(["doc_id"]))
     links = confirm_pairs(pairs, sets, percent).union(block_links(long_lists, sets, percent))
 
     groups_ = connected_components(links).select(F.col("node").alias("first"), "component_id")

@@ -2,8 +2,8 @@
 
 Every document is checked against simple rules. Failures are summed by host, and each host's
 failure rate is shrunk towards the usual rate with a beta prior fitted to all hosts, so that a
-host with two bad pages isn't condemned like one with two thousand. A host whose shrunk rate
-is high is distrusted, and its documents must pass every rule; elsewhere a document may fail one.
+host with two good pages isn't trusted like one with two thousand. On a host whose shrunk rate
+is low, a lone failure is taken for a quirk of good text; elsewhere documents must pass all rules.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.statistics import text_statistics
 from ordersight.llm.tables import documents, stored
 
-#: share of failing documents from which a host is distrusted
-DISTRUSTED = 0.5
+#: share of failing documents below which a host is trusted
+TRUSTED = 0.02
 
 
 def base_failed() -> Column:
@@ -27,8 +27,8 @@ def rule_failures() -> dict[str, Column]:
     """Rules that good text may break now and then, as true for a failure."""
     words = F.col("n_words")
     return {
-        "symbols": 2 * F.col("n_symbols") > words,
-        "repeated_lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
+        "symbols": 4 * F.col("n_symbols") > words,
+        "repeated_lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
         "shouting": 10 * F.col("n_upper") > 5 * F.col("word_chars"),
         "exclamations": 10 * F.col("n_exclamations") > 3 * words,
         "unpunctuated": (F.col("n_stops") == 0) & (words > 0),
@@ -36,8 +36,8 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
-def host_verdicts(checked: DataFrame, threshold: float = DISTRUSTED) -> DataFrame:
-    """Per host: documents, failures, shrunk failure rate and whether it is distrusted.
+def host_verdicts(checked: DataFrame, threshold: float = TRUSTED) -> DataFrame:
+    """Per host: documents, failures, shrunk failure rate and whether it is trusted.
 
     ``checked`` has host and failed (boolean). The prior's mean is the overall failure rate; its
     weight comes from how much rates differ between hosts of at least two documents, beyond
@@ -53,15 +53,15 @@ def host_verdicts(checked: DataFrame, threshold: float = DISTRUSTED) -> DataFram
     between = max((total.spread or 0) - noise * (total.chance or 0), noise / 1001)
     weight = max(1.0, noise / between - 1)
     shrunk = (F.col("failures") + mean * weight) / (F.col("docs") + weight)
-    return hosts.select("host", "docs", "failures", shrunk.alias("rate"), (shrunk >= threshold).alias("distrusted"))
+    return hosts.select("host", "docs", "failures", shrunk.alias("rate"), (shrunk < threshold).alias("trusted"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", threshold: float = DISTRUSTED) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", threshold: float = TRUSTED) -> DataFrame:
     """Counts and verdict of every document.
 
     ``docs`` has doc_id, text and the column named by ``host``; a null host is a host of its own.
     Null and empty texts have no words and fail. A document is kept if it passes the base rules
-    and fails no other rule, or one on a host that isn't distrusted.
+    and fails no other rule, or a single one on a trusted host.
 
     Returns doc_id, host, the counts of text_statistics, base_failed, failed_rules (array of
     names), host_rate and kept.
@@ -70,9 +70,9 @@ def judge_documents(docs: DataFrame, host: str = "source", threshold: float = DI
     names = F.filter(F.array(*(F.when(bad, name) for name, bad in rule_failures().items())), lambda x: x.isNotNull())
     counted = stored(text_statistics(docs, "host").withColumns({"base_failed": base_failed(), "failed_rules": names}))
     verdicts = host_verdicts(counted.select("host", (F.col("base_failed") | (F.size("failed_rules") > 0)).alias("failed")), threshold)
-    allowed = F.when(F.col("distrusted"), 0).otherwise(1)
-    return (counted.join(verdicts.select("host", F.col("rate").alias("host_rate"), "distrusted"), "host")
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") <= allowed)).drop("distrusted"))
+    allowed = F.when(F.col("trusted"), 1).otherwise(0)
+    return (counted.join(verdicts.select("host", F.col("rate").alias("host_rate"), "trusted"), "host")
+            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") <= allowed)).drop("trusted"))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.operators.joins import bounded_broadcast
 from ordersight.session import ensure_checkpoint_dir
 
 
@@ -20,6 +21,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: ids that tasks may hold in memory for a filter; more are met in a shuffle join
+BROADCAST_IDS = 500_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Documents whose doc_id is in ``ids``, or with ``keep=False`` all others."""
+    ids = bounded_broadcast(stored(ids.select("doc_id").distinct()), max_rows=BROADCAST_IDS)
+    return docs.join(ids, "doc_id", "left_semi" if keep else "left_anti").select(docs.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
