@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,8 +30,8 @@ END = 1
 GROUP = 8192
 #: sequences filled less than this get another round with those of other groups
 WELL_FILLED = 0.98
-#: words whose tokens a Python worker remembers
-REMEMBERED = 300_000
+#: parts of words whose tokens a Python worker remembers
+REMEMBERED = 600_000
 
 
 def default_tokenizer() -> str:
@@ -39,38 +40,47 @@ def default_tokenizer() -> str:
 
 @cache
 def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path), {}
 
 
+def _class_breaks(raw: np.ndarray) -> np.ndarray:
+    """Places within words where the tokenizer always starts anew: between ASCII letters, digits and
+    other characters. Apostrophes and bars may belong to what follows or precedes and keep it whole."""
+    kind = np.zeros(128, np.uint8)
+    kind[33:127] = 1
+    kind[[*range(65, 91), *range(97, 123)]] = 2
+    kind[48:58] = 3
+    kind[[39, 124]] = 0
+    kind = np.concatenate([kind, np.zeros(128, np.uint8)])[raw]
+    return np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
+
+
 def tokenize(path: str, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text starts in them.
 
-    The tokenizer never joins characters across white space, so each distinct word is encoded
-    once; ``path`` must name such a tokenizer.
+    ``path`` must name a tokenizer that never joins characters across white space, nor letters,
+    digits and punctuation. Each distinct part of a text between those borders is encoded once.
     """
     tokenizer, known = _tokenizer(path)
-    words = split_words(raw, offsets, white_space_splitter())
+    words = split_words(raw, offsets, white_space_splitter(), _class_breaks(raw))
     distinct, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
-    distinct = distinct.tolist()
-    new = [i for i, h in enumerate(distinct) if h not in known]
+    keys = distinct.tolist()
+    new = [i for i, h in enumerate(keys) if h not in known]
     if len(known) + len(new) > REMEMBERED:
         known.clear()
-        new = range(len(distinct))
+        new = list(range(len(keys)))
     text = raw.tobytes()
-    spans = zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)
-    spelled = [text[a:z] for a, z in spans]
-    encoded = tokenizer.encode_batch([spelled[i].decode() for i in new], add_special_tokens=False)
-    for i, e in zip(new, encoded, strict=True):
-        known[distinct[i]] = e.ids
-    ids = [known[h] for h in distinct]
-    size = np.array([len(x) for x in ids], np.int64)
-    flat = np.array([t for x in ids for t in x], np.uint32)
-    per_word = size[which] if len(which) else np.zeros(0, np.int64)
+    spelled = [text[a:z].decode() for a, z in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
+    for i, e in zip(new, tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):
+        known[keys[i]] = array("I", e.ids).tobytes()
+    ids = [known[h] for h in keys]
+    flat, size = np.frombuffer(b"".join(ids), np.uint32), np.array([len(x) // 4 for x in ids], np.int64)
+    per_word = size[which]
     ends = np.concatenate([[0], np.cumsum(per_word)])
-    begin = np.cumsum(size) - size
-    source = np.arange(ends[-1]) + np.repeat((begin[which] if len(which) else per_word) - ends[:-1], per_word)
+    source = np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[which] - ends[:-1], per_word)
     return flat[source], ends[words.first]
 
 

@@ -97,13 +97,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(raw: np.ndarray, offsets: np.ndarray, splitter: np.ndarray) -> Words:
-    """Find and hash the words of the texts; offsets are those of text_bytes."""
+def split_words(raw: np.ndarray, offsets: np.ndarray, splitter: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the texts; offsets are those of text_bytes.
+
+    A word also ends before each of the positions ``breaks``, if there are any.
+    """
     text = splitter[raw]
     inside = np.zeros(len(text) + 2, bool)
     np.not_equal(text, 0x20, out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     cuts = offsets[1:-1][offsets[1:-1] < len(text)]
+    if breaks is not None:
+        cuts = np.concatenate([cuts, breaks])
     begins[cuts] = inside[1:-1][cuts]
     start = np.flatnonzero(begins)
     ends = inside[1:-1] & ~inside[2:]

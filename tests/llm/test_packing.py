@@ -9,7 +9,8 @@ import pytest
 from ordersight.llm.packing import best_fit, default_tokenizer, empty_bins, pack_documents, packed_sequences
 
 ODD = {1: None, 2: "", 3: " \n", 4: "Hello hello <|endoftext|> it's", 5: "é é İ ǅ x y 12345 😀",
-       6: "word " * 9000, 7: "x" * 3000, 8: "don't  'S\x1fa\x85b"}
+       6: "word " * 9000, 7: "x" * 3000, 8: "don't  'S\x1fa\x85b",
+       9: "a,'s ab's|'re x'll1 3'd ###ab%%1e\u0301,e\u0301 <|startoftext|>a<|ENDOFTEXT|> 12ab3.4!é?é1ñ ''t"}
 
 
 @pytest.fixture(scope="module")
