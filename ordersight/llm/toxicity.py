@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.tables import documents, held_out, stored
 from ordersight.llm.words import groups, letter_splitter, split_words
+from ordersight.operators.joins import bounded_broadcast
 
-#: labelled documents that the weights are fitted to, at most
+#: labelled documents that the weights are fitted to, about
 TRAINING_ROWS = 10_000
 #: words that get a weight, at most
 FEATURES = 512
+#: frequent words of toxic documents that may become features
+CANDIDATES = 20_000
 #: different toxic words from which a toxic document is severe
 SEVERE = 3
 GRADES = 3
@@ -42,33 +45,66 @@ def distinct_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return words.hash, np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
 
 
-def word_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct words (by hash) of the labelled documents that may be learned from."""
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, text and toxic (0 or 1) of the labelled documents that may be learned from."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    return docs.where(~held_out()).join(bounded_broadcast(stored(known)), "doc_id").select("doc_id", "text", "toxic")
+
+
+def word_counts(labelled: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """In how many documents, and in how many toxic ones, each word occurs: word (hash), docs, toxic.
+
+    ``among`` (sorted hashes) limits the words. Counts are summed up before they travel.
+    """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in groups(batch, "text"):
                 word, row = distinct_words(raw, offsets)
-                per_row = [np.unique(word[a:z]).view(np.int64) for a, z in
-                           zip(*(np.searchsorted(row, np.arange(rows.num_rows) + k) for k in (0, 1)), strict=True)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(per_row, pa.list_(pa.int64()))],
-                                                 names=["doc_id", "toxic", "words"])
+                if among is not None:
+                    known = np.isin(word, among)
+                    word, row = word[known], row[known]
+                distinct, which = np.unique(word, return_inverse=True)
+                once = np.unique(which * rows.num_rows + row)
+                which, toxic = once // rows.num_rows, rows.column(2).to_numpy()[once % rows.num_rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(distinct.view(np.int64)), pa.array(np.bincount(which, minlength=len(distinct)).astype(np.int64)),
+                     pa.array(np.bincount(which, toxic, len(distinct)).astype(np.int64))], names=["word", "docs", "toxic"])
 
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    return docs.where(~held_out()).join(known, "doc_id").select("doc_id", "text", "toxic").mapInArrow(split, "doc_id long, toxic int, words array<long>")
+    counted = labelled.mapInArrow(count, "word long, docs long, toxic long")
+    return counted.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
 
-def telling_words(labelled: DataFrame, limit: int = FEATURES) -> list[int]:
-    """Words whose presence tells most about the label: by chi-squared over all labelled documents."""
-    total = labelled.agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic")).first()
-    if not total.toxic or total.toxic == total.docs:
-        return []
-    share = total.toxic / total.docs
-    counted = (labelled.select("toxic", F.explode("words").alias("word")).groupBy("word")
-               .agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic")).where("docs >= 3"))
+def telling_words(labelled: DataFrame, docs: int, toxic: int, limit: int = FEATURES) -> np.ndarray:
+    """Words whose presence tells most about the label, by chi-squared over all labelled documents.
+
+    Only words that toxic documents use at least three times as often as others can qualify, so
+    the most frequent ``CANDIDATES`` words of toxic documents are looked at. Sorted hashes.
+    """
+    used = word_counts(labelled.where("toxic = 1")).where("toxic >= 3").orderBy(F.desc("toxic"), "word").limit(CANDIDATES)
+    among = np.sort(np.array([r.word for r in used.select("word").collect()], np.int64).view(np.uint64))
+    share = toxic / docs
     off = F.col("toxic") - share * F.col("docs")
-    strength = off * off / (F.col("docs") * share * (1 - share)) * total.docs / (total.docs - F.col("docs") + 1)
-    return [r.word for r in counted.where(strength > 15).orderBy(strength.desc(), "word").limit(limit).collect()]
+    strength = off * off / (F.col("docs") * share * (1 - share)) * docs / (docs - F.col("docs") + 1)
+    often = F.col("toxic") * (docs - toxic) > 3 * (F.col("docs") - F.col("toxic")) * toxic
+    best = word_counts(labelled, among).where((strength > 15) & often).orderBy(strength.desc(), "word").limit(limit)
+    return np.sort(np.array([r.word for r in best.select("word").collect()], np.int64).view(np.uint64))
+
+
+def word_presence(labelled: DataFrame, words: np.ndarray) -> DataFrame:
+    """toxic and has (places in ``words`` of those that occur) of each document."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, raw, offsets in groups(batch, "text"):
+                word, row = distinct_words(raw, offsets)
+                known = np.isin(word, words)
+                once = np.unique(row[known] * len(words) + np.searchsorted(words, word[known]))
+                first = np.searchsorted(once // len(words), np.arange(rows.num_rows + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([rows.column(2), pa.ListArray.from_arrays(first, pa.array((once % len(words)).astype(np.int32)))],
+                                                 names=["toxic", "has"])
+
+    return labelled.mapInArrow(look, "toxic int, has array<int>")
 
 
 def _fit(x: np.ndarray, grade: np.ndarray, rounds: int = 1500, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -89,21 +125,21 @@ def _fit(x: np.ndarray, grade: np.ndarray, rounds: int = 1500, ridge: float = 1e
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severity:
-    """Choose words over all labelled documents, then fit weights to at most ``rows`` of them.
+    """Choose words over all labelled documents, then fit weights to about ``rows`` of them.
 
     ``labels`` has doc_id and toxic (0 or 1; others are ignored). The held-out quarter is left
     out. If labels don't tell two classes apart, every document gets severity 0.
     """
-    labelled = stored(word_labels(documents(docs), labels))
-    chosen = sorted(telling_words(labelled))
-    if not chosen:
-        return Severity(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 50.0))
-    words = np.sort(np.array(chosen, np.int64).view(np.uint64))
-    has = F.array_intersect("words", F.array(*(F.lit(w) for w in chosen)))
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("toxic", has.alias("has")).collect()
+    labelled = labelled_documents(documents(docs), labels)
+    total = labelled.agg(F.count("*").alias("docs"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    words = telling_words(labelled, total.docs, total.toxic) if 0 < total.toxic < total.docs else np.zeros(0, np.uint64)
+    if not len(words):
+        return Severity(words, np.zeros(0), np.full(GRADES - 1, 50.0))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < min(1.0, rows / total.docs) * (1 << 20)
+    sample = word_presence(labelled.where(chosen), words).collect()
     x = np.zeros((len(sample), len(words)))
     for i, r in enumerate(sample):
-        x[i, np.searchsorted(words, np.array(r.has, np.int64).view(np.uint64))] = 1
+        x[i, r.has] = 1
     toxic = np.array([r.toxic for r in sample])
     speaks = x[toxic == 1].mean(0) > 5 * x[toxic == 0].mean(0) if 0 < toxic.sum() < len(toxic) else np.zeros(len(words), bool)
     grade = toxic * (1 + (x[:, speaks].sum(1) >= SEVERE))
