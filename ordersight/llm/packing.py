@@ -31,7 +31,7 @@ GROUP = 8192
 #: sequences filled less than this get another round with those of other groups
 WELL_FILLED = 0.98
 #: parts of words whose tokens a Python worker remembers
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def default_tokenizer() -> str:
@@ -69,9 +69,10 @@ def tokenize(path: str, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     distinct, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
     keys = distinct.tolist()
     new = [i for i, h in enumerate(keys) if h not in known]
-    if len(known) + len(new) > REMEMBERED:
+    if len(known) + len(new) > REMEMBERED:  # keep what this run of texts uses, frequent words among it
+        used = {h: known[h] for h in keys if h in known}
         known.clear()
-        new = list(range(len(keys)))
+        known.update(used)
     text = raw.tobytes()
     spelled = [text[a:z].decode() for a, z in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
     for i, e in zip(new, tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):

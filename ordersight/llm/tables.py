@@ -9,8 +9,16 @@ from ordersight.operators.joins import bounded_broadcast
 from ordersight.session import ensure_checkpoint_dir
 
 
+#: rows that travel to Python at once; texts are long, and the session's default is meant for numbers
+BATCH_ROWS = 1000
+
+
 def documents(docs: DataFrame, *more: str) -> DataFrame:
-    """The columns an operator reads: doc_id (long), text and ``more``; rows without an id go."""
+    """The columns an operator reads: doc_id (long), text and ``more``; rows without an id go.
+
+    Sets the session's Arrow batches to BATCH_ROWS rows, so that a batch of texts stays small.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more).where("doc_id is not null")
 
 
