@@ -18,8 +18,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 def clip_fill(c: str | Column, floor) -> Column:
     """Values below ``floor`` and NULL (or NaN) become ``floor``."""
-    c = _col(c)
-    return F.coalesce(F.greatest(c, F.lit(floor)), F.lit(floor))
+    return F.coalesce(F.greatest(nan_to_null(c), F.lit(floor)), F.lit(floor))
 
 
 def safe_percent(num: str | Column, den: str | Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersight.operators.joins import forget_row_counts
 from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
 from ordersight.plans import exploration as EX
@@ -49,11 +50,19 @@ def _docs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return DOC.stored_documents(spark, raw_dir, market=lambda: _market(spark, raw_dir))
 
 
+def _forget(store: Store) -> None:
+    """Drop what this process remembers of data that a load is about to replace."""
+    _LOADED.discard(store.root)
+    DOC.forget_documents(store.root)
+    _MODEL_RUNS.pop(store.root, None)
+    forget_row_counts()
+
+
 # --- loaders: each replaces its clean table and returns it as stored
 def _load(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     configure(spark)
     store = Store.for_input(spark, raw_dir)
-    _LOADED.discard(store.root)  # one table is being replaced: plan from the exports again
+    _forget(store)
     return store.replace(Marketplace(spark, raw_dir).clean(table), f"clean/{table}")
 
 
@@ -113,6 +122,8 @@ def product_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- documents
 def order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the documents (replacing earlier ones); return them as stored."""
+    configure(spark)
+    _MODEL_RUNS.pop(Store.for_input(spark, raw_dir).root, None)
     return DOC.stored_documents(spark, raw_dir, rebuild=True, market=lambda: _market(spark, raw_dir))
 
 
@@ -260,7 +271,10 @@ def feature_encoding(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, raw_dir: str) -> DataFrame:
-    split = M.stratified_split(_model_rows(spark, raw_dir))
+    """Test and training rows; the size and late percentage of each side are stored beside them."""
+    store = Store.for_input(spark, raw_dir)
+    split = store.replace(M.stratified_split(_model_rows(spark, raw_dir)), "split/rows")
+    store.replace(M.split_summary(split), "split/summary")
     return split
 
 
@@ -302,14 +316,7 @@ def feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Train and evaluate end to end; store metrics, confusion matrix, ROC curve and
     importances beside the predictions; return the metrics."""
-    run = model_run(spark, raw_dir, retrain=True)
-    store = Store.for_input(spark, raw_dir)
-    pred = run.predictions
-    store.replace(M.confusion_matrix(pred), "model/confusion_matrix")
-    store.replace(M.roc_curve(pred), "model/roc_curve")
-    store.replace(M.feature_importance(spark, run.forest), "model/feature_importance")
-    store.replace(M.split_summary(run.split), "model/split_summary")
-    return store.replace(M.metrics_table(spark, pred), "model/metrics")
+    return P.write_model(Store.for_input(spark, raw_dir), model_run(spark, raw_dir, retrain=True))
 
 
 # --- exploration of the model's input rows
@@ -373,7 +380,7 @@ def readiness_gates(spark: SparkSession, raw_dir: str) -> DataFrame:
 def full_refresh_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     configure(spark)
     store = Store.for_input(spark, raw_dir)
-    _LOADED.discard(store.root)
+    _forget(store)
     out = P.full_refresh_load(spark, raw_dir, store)
     _LOADED.add(store.root)
     return out

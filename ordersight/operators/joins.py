@@ -18,6 +18,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 _COUNTED: dict[tuple[str, ...], int] = {}
 
 
+def forget_row_counts() -> None:
+    """Count input files anew from now on, because they may have been replaced."""
+    _COUNTED.clear()
+
+
 def row_bound(df: DataFrame) -> int:
     """Row count of ``df``; for a plain file scan it is remembered per file list,
     so repeated jobs over the same input count it once."""

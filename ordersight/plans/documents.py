@@ -38,6 +38,7 @@ NO_REVIEW_TEXT = ""
 NO_PAYMENT_TYPE = "unknown"
 
 DOCUMENTS = "documents"
+SUMMARY = "documents_summary"
 
 
 def first_item_per_order(m: Marketplace) -> DataFrame:
@@ -137,12 +138,20 @@ def document_summary(docs: DataFrame) -> dict:
 
 
 def store_documents(store: Store, docs: DataFrame) -> DataFrame:
-    """Replace the stored document set, so a rerun is idempotent; log the counts."""
+    """Replace the stored document set, so a rerun is idempotent, and store its counts
+    (documents, late, on_time) beside it."""
     stored = store.replace(docs, DOCUMENTS)
-    log.info("documents stored: %s", document_summary(stored))
+    counts = document_summary(stored)
+    store.replace(store.spark.createDataFrame([tuple(counts.values())], "documents long, late long, on_time long"), SUMMARY)
+    log.info("documents stored: %s", counts)
     return stored
 
 
+def forget_documents(root: str) -> None:
+    """Have the next report build the documents anew, because what they come from has changed."""
+    _BUILT.discard(root)
+
+
 # Stores whose documents were (re)built by this process, so later reports reuse them.
 _BUILT: set[str] = set()
 

@@ -267,7 +267,7 @@ def roc_auc(pred: DataFrame) -> DataFrame:
     # each score group adds neg * (TP above + pos / 2): the trapezoid under the curve
     agg = t.agg(F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0)).alias("area"),
                 F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return agg.select(F.try_divide(F.col("area"), F.col("P") * F.col("N")).cast("double").alias("auc"))
+    return agg.select(F.try_divide(F.col("area"), F.col("P").cast("double") * F.col("N")).cast("double").alias("auc"))
 
 
 def roc_curve(pred: DataFrame) -> DataFrame:
@@ -299,9 +299,13 @@ def roc_curve(pred: DataFrame) -> DataFrame:
         F.coalesce("_ptp", "_prev_bottom.pos_cum").alias("ptp"),
         F.coalesce("_nfp", "_next_top.neg_cum").alias("nfp"),
         F.coalesce("_ntp", "_next_top.pos_cum").alias("ntp"))
-    cross = ((F.col("neg_cum") - F.col("pfp")) * (F.col("ntp") - F.col("pos_cum"))
-             - (F.col("pos_cum") - F.col("ptp")) * (F.col("nfp") - F.col("neg_cum")))
-    keep = F.col("pfp").isNull() | F.col("nfp").isNull() | (cross != 0)
+
+    def area(a: F.Column, b: F.Column) -> F.Column:  # exact: products of counts outgrow a long
+        return a.cast("decimal(19,0)") * b.cast("decimal(19,0)")
+
+    bent = (area(F.col("neg_cum") - F.col("pfp"), F.col("ntp") - F.col("pos_cum"))
+            != area(F.col("pos_cum") - F.col("ptp"), F.col("nfp") - F.col("neg_cum")))
+    keep = F.col("pfp").isNull() | F.col("nfp").isNull() | bent
     return pts.filter(keep).select(
         F.col("p_late").alias("threshold"),
         F.try_divide(F.col("neg_cum").cast("double"), F.lit(tot["N"])).alias("fpr"),

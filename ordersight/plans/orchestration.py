@@ -138,18 +138,36 @@ def document_report_suite(store: Store, docs: DataFrame, concurrency: int = 4) -
 
 STAGES = ["load", "orders_gate", "delivery_gate", "documents", "reports", "model"]
 _PROGRESS = "run/progress"
+_LOADED = "run/loaded"
+
+
+def write_model(store: Store, run: M.ModelRun) -> DataFrame:
+    """Store the evaluation of a trained model and return its metrics; ``run.predictions`` is stored."""
+    store.replace(M.confusion_matrix(run.predictions), "model/confusion_matrix")
+    store.replace(M.roc_curve(run.predictions), "model/roc_curve")
+    store.replace(M.feature_importance(store.spark, run.forest), "model/feature_importance")
+    store.replace(M.split_summary(run.split), "model/split_summary")
+    return store.replace(M.metrics_table(store.spark, run.predictions), "model/metrics")
 
 
 def staged_run(spark: SparkSession, raw_dir: str, store: Store, min_orders: int = 1000,
                min_delivered: int = 500, min_model_rows: int = M.MIN_MODEL_ROWS) -> DataFrame:
     """Run the stages in order, stop at the first failure, resume after a stop.
 
+    A call after a finished run starts a new one, from the exports as they are then. The load
+    counts as done only once all six tables are written; a load that stopped halfway runs again.
     Returns (stage, outcome, rows) for every stage.
     """
+    def mark_loaded(whole: bool) -> None:
+        store.replace(spark.createDataFrame([(whole,)], "loaded boolean").coalesce(1), _LOADED)
+
     progress: dict[str, tuple[str, int | None]] = {}
     if store.exists(_PROGRESS):
         progress = {r["stage"]: (r["outcome"], r["rows"]) for r in store.read(_PROGRESS).collect()
                     if r["outcome"] in ("done", "skipped")}
+    if len(progress) == len(STAGES):
+        progress = {}
+        mark_loaded(False)
 
     def save():
         rows = [(s, *progress.get(s, ("not_run", None))) for s in STAGES]
@@ -161,9 +179,11 @@ def staged_run(spark: SparkSession, raw_dir: str, store: Store, min_orders: int
 
     def run_stage(stage: str) -> tuple[str, int | None]:
         if stage == "load":
-            if store.exists("clean/orders") and clean_orders().count() >= min_orders:
+            if store.exists(_LOADED) and store.read(_LOADED).first()[0] and clean_orders().count() >= min_orders:
                 return "skipped", clean_orders().count()
+            mark_loaded(False)
             full_refresh_load(spark, raw_dir, store)
+            mark_loaded(True)
             return "done", clean_orders().count()
         if stage == "orders_gate":
             n = clean_orders().count()
@@ -182,7 +202,7 @@ def staged_run(spark: SparkSession, raw_dir: str, store: Store, min_orders: int
             rows = DOC.model_input_table(store.read(DOC.DOCUMENTS))
             run = M.train_and_score(rows, min_rows=min_model_rows)
             pred = store.replace(run.predictions, "model/predictions")
-            store.replace(M.metrics_table(spark, pred), "model/metrics")
+            write_model(store, M.ModelRun(run.codes, store.replace(run.split, "model/split"), run.weights, run.forest, pred))
             return "done", pred.count()
         raise KeyError(stage)
 

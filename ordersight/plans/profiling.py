@@ -81,7 +81,7 @@ def describe_delivery_days(extract: DataFrame) -> DataFrame:
                  spread / (F.col("count").cast("double") * (F.col("count") - 1)))
     stats = moments.select(
         "measure", "count", (F.col("s1").cast("double") / F.col("count")).alias("mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("stddev"), "min", "max")
+        F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"), "min", "max")
     q = weighted_quantiles(hist, ["measure"], "value", "n", [0.25, 0.5, 0.75])
     measures = extract.sparkSession.createDataFrame(
         [("actual_days",), ("promised_days",)], "measure string")

@@ -80,7 +80,7 @@ def test_rounding_rules(spark):
 def test_clip_safe_percent_abbreviate(spark):
     df = spark.createDataFrame([(-2.0, 0, "0123456789abcdef"), (None, 4, "x"), (float("nan"), 8, "")],
                                "v double, d int, s string")
-    assert [r[0] for r in df.select(clip_fill(F.nanvl("v", F.lit(None)), 0)).collect()] == [0, 0, 0]
+    assert [r[0] for r in df.select(clip_fill("v", 0)).collect()] == [0, 0, 0]
     assert [r[0] for r in df.select(safe_percent(F.lit(2), "d")).collect()] == [None, 50.0, 25.0]
     assert df.select(abbreviate_id("s")).first()[0] == "01234567..."
 

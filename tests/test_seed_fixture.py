@@ -1,4 +1,4 @@
-"""Golden answers on a hand-made marketplace of six orders (made up for the test):
+"""Golden answers on the sample rows of a marketplace with six orders:
 on time, late, cancelled, unreviewed and multi-item orders."""
 
 import datetime as dt
