@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import stored
+from ordersight.llm.tables import small_batches, stored
 from ordersight.operators.joins import bounded_broadcast
 
 #: entropy below which a container is part of the template, and pages that must show it
@@ -194,6 +194,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns page_id, url and text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    small_batches(pages.sparkSession)
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     cut = bounded_broadcast(stored(template_branches(site_styles(pages))), max_rows=100_000)
 

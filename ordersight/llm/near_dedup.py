@@ -34,7 +34,8 @@ COORDINATES = 32
 MATCHES = 16
 #: documents of a posting list that are paired directly; longer lists are compared in blocks
 SHORT_LIST = 64
-BLOCK = 1024
+#: documents and shingles of a block, about
+BLOCK, BLOCK_SHINGLES = 1024, 2 << 20
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
@@ -94,18 +95,18 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def prefix_postings(representatives: DataFrame) -> DataFrame:
-    """Postings (value, docs, doc_id, n) under the rarest shared values of each signature.
+    """Postings (value, docs, shingles, doc_id, n) under the rarest shared values of each signature.
 
-    ``docs`` counts the documents with that value. A document with many values of its own has
+    ``docs`` counts the documents with that value, ``shingles`` the sizes of their sets. A document with many values of its own has
     little or nothing left to post.
     """
     posted = representatives.select("doc_id", "n", F.explode("signature").alias("value"))
-    shared = posted.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+    shared = posted.groupBy("value").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles")).where("docs > 1")
     own = posted.join(shared, "value").groupBy("doc_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("docs", "value"))).alias("shared"))
+        F.sort_array(F.collect_list(F.struct("docs", "value", "shingles"))).alias("shared"))
     room = F.size("shared") - F.lit(MATCHES - 1)  # prefix of COORDINATES - MATCHES + 1, less the unshared values
     return (own.where(room > 0).select("doc_id", "n", F.explode(F.slice("shared", F.lit(1), room)).alias("s"))
-            .select("s.value", "s.docs", "doc_id", "n"))
+            .select("s.value", "s.docs", "s.shingles", "doc_id", "n"))
 
 
 def candidate_pairs(postings: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def block_links(long_lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within long posting lists, as (member, smallest member it reaches in a block pair)."""
-    blocks = F.ceil(F.col("docs") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     spread = (long_lists.select("value", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
               .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id"))
@@ -166,7 +167,7 @@ def block_links(long_lists: DataFrame, sets: DataFrame, percent: int) -> DataFra
             has = np.zeros((len(sets), 2048), np.float32)
             has[row[a:z], column[a:z] - start] = 1
             common += has @ has.T
-        linked = _similar(common.astype(np.int32), sizes[:, None], sizes[None, :], percent)
+        linked = np.array([_similar(row.astype(np.int64), size, sizes, percent) for row, size in zip(common, sizes, strict=True)])
         del common
         order = np.argsort(ids)
         label = np.empty(len(ids), np.int64)

@@ -32,6 +32,8 @@ GROUP = 8192
 WELL_FILLED = 0.98
 #: parts of words whose tokens a Python worker remembers
 REMEMBERED = 250_000
+#: bytes of text tokenized together, and parts of words encoded at once; the tokenizer's answers are bulky
+TOKENIZED_BYTES, ENCODED = 1 << 20, 4096
 
 
 def default_tokenizer() -> str:
@@ -75,8 +77,10 @@ def tokenize(path: str, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
         known.update(used)
     text = raw.tobytes()
     spelled = [text[a:z].decode() for a, z in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
-    for i, e in zip(new, tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):
-        known[keys[i]] = array("I", e.ids).tobytes()
+    for k in range(0, len(new), ENCODED):
+        encoded = tokenizer.encode_batch_fast(spelled[k : k + ENCODED], add_special_tokens=False)
+        for i, e in zip(new[k : k + ENCODED], encoded, strict=True):
+            known[keys[i]] = array("I", e.ids).tobytes()
     ids = [known[h] for h in keys]
     flat, size = np.frombuffer(b"".join(ids), np.uint32), np.array([len(x) // 4 for x in ids], np.int64)
     per_word = size[which]
@@ -94,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, keep_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in groups(batch, "text"):
+            for rows, raw, offsets in groups(batch, "text", TOKENIZED_BYTES):
                 ids, first = tokenize(tokenizer, raw, offsets)
                 out: list[tuple] = []
                 for doc, a, z in zip(rows.column(0).to_pylist(), first[:-1], first[1:], strict=True):

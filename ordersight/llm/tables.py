@@ -9,16 +9,22 @@ from ordersight.operators.joins import bounded_broadcast
 from ordersight.session import ensure_checkpoint_dir
 
 
-#: rows that travel to Python at once; texts are long, and the session's default is meant for numbers
-BATCH_ROWS = 1000
+#: rows and bytes that travel to Python at once; texts are long, and the session's defaults are meant for numbers
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, so that tasks hold few texts at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def documents(docs: DataFrame, *more: str) -> DataFrame:
     """The columns an operator reads: doc_id (long), text and ``more``; rows without an id go.
 
-    Sets the session's Arrow batches to BATCH_ROWS rows, so that a batch of texts stays small.
+    Also bounds the session's Arrow batches (``small_batches``).
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more).where("doc_id is not null")
 
 

@@ -150,11 +150,11 @@ def window_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.arange(total) + n <= stop
 
 
-def groups(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows with about GROUP_BYTES of text; a longer text stands alone."""
+def groups(batch: pa.RecordBatch, text: str, size: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
     raw, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
     i, n = 0, batch.num_rows
     while i < n:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + GROUP_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         yield batch.slice(i, j - i), raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         i = j
