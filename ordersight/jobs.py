@@ -29,7 +29,7 @@ from ordersight.sources.store import Store
 
 # Layout version of state that outlives a process (stream progress, staged-run log); a
 # new layout starts from fresh folders instead of resuming state it cannot read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 # Stores whose six clean tables were written by this process (full refresh).
 _LOADED: set[str] = set()
