@@ -205,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     long_lists = postings.where(F.col("docs") > SHORT_LIST)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long_lists.select("doc_id"))
     sets = stored(shingle_sets(with_ids(docs, wanted)).dropDuplicates(["doc_id"]))
-    links = confirm_pairs(pairs, sets, percent).union(block_links(long_lists, sets, percent))
+    # stored, so that no task runs a second Python worker to contract what the first one links
+    links = stored(confirm_pairs(pairs, sets, percent).union(block_links(long_lists, sets, percent)))
 
     groups_ = connected_components(links).select(F.col("node").alias("first"), "component_id")
     component = F.coalesce("component_id", "first", "doc_id")

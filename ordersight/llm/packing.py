@@ -32,8 +32,8 @@ GROUP = 8192
 WELL_FILLED = 0.98
 #: parts of words whose tokens a Python worker remembers
 REMEMBERED = 250_000
-#: bytes of text tokenized together, and parts of words encoded at once; the tokenizer's answers are bulky
-TOKENIZED_BYTES, ENCODED = 1 << 20, 4096
+#: parts of words encoded at once; the tokenizer's answers are bulky
+ENCODED = 4096
 
 
 def default_tokenizer() -> str:
@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, keep_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in groups(batch, "text", TOKENIZED_BYTES):
+            for rows, raw, offsets in groups(batch, "text"):
                 ids, first = tokenize(tokenizer, raw, offsets)
                 out: list[tuple] = []
                 for doc, a, z in zip(rows.column(0).to_pylist(), first[:-1], first[1:], strict=True):

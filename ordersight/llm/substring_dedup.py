@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import documents, shuffle_partitions
-from ordersight.llm.words import groups, split_words, white_space_splitter, window_hashes
+from ordersight.llm.words import LONG_GROUP_BYTES, groups, split_words, white_space_splitter, window_hashes
 
 POSTED = "part int, run int, bucket int, docs binary, counts binary, hashes binary"
 REPEATED = "part int, run int, bucket int, repeated binary"
@@ -30,7 +30,7 @@ CLEANED = "doc_id long, n_words long, removed array<struct<start:long,end:long>>
 def _runs(part: pa.Table) -> Iterator[tuple]:
     """Cut a part's documents into runs of some megabytes, alike whenever the part is read."""
     ordered = part.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    yield from (run for batch in ordered.to_batches() for run in groups(batch, "text"))
+    yield from (run for batch in ordered.to_batches() for run in groups(batch, "text", LONG_GROUP_BYTES))
 
 
 def _bucketed(raw, offsets, n: int, buckets: int):

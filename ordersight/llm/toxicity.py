@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import documents, held_out, stored
-from ordersight.llm.words import groups, letter_splitter, split_words
+from ordersight.llm.words import LONG_GROUP_BYTES, groups, letter_splitter, split_words
 from ordersight.operators.joins import bounded_broadcast
 
 #: labelled documents that the weights are fitted to, about
@@ -59,7 +59,7 @@ def word_counts(labelled: DataFrame, among: np.ndarray | None = None) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in groups(batch, "text"):
+            for rows, raw, offsets in groups(batch, "text", LONG_GROUP_BYTES):
                 word, row = distinct_words(raw, offsets)
                 if among is not None:
                     known = np.isin(word, among)

@@ -16,8 +16,9 @@ import pyarrow as pa
 
 #: bytes hashed in one go, so that memory stays a small multiple of the text
 CHUNK = 1 << 19
-#: bytes of text that an operator handles as one group of documents
-GROUP_BYTES = 4 << 20
+#: bytes of text that an operator handles as one group of documents, and as a long one where it sums up
+#: or posts what a group has in common; a worker keeps memory of several times this size
+GROUP_BYTES, LONG_GROUP_BYTES = 1 << 20, 4 << 20
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
