@@ -196,7 +196,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = documents(docs)
     sketch = stored(sketches(docs))
-    same = sketch.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("first"))
+    # stored, so that the join reads both sides from a shuffle and can split a set with very many copies
+    same = stored(sketch.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("first")))
     members = sketch.join(same, ["set_a", "set_b", "n"], "left")
     representatives = members.where("doc_id = first").select("doc_id", "n", "signature").dropDuplicates(["doc_id"])
 
