@@ -8,6 +8,8 @@ are built once per process and input folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators.joins import forget_row_counts
@@ -23,6 +25,8 @@ from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
 from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
+from ordersight.sources.catalog import list_columns, register_clean_tables
+from ordersight.sources.csv import read_csv_export
 from ordersight.streaming import stateful as SS
 from ordersight.sources.store import Store
 
@@ -262,6 +266,7 @@ def model_run(spark: SparkSession, raw_dir: str, retrain: bool = False) -> M.Mod
         split = store.replace(run.split, "model/split")
         pred = store.replace(run.predictions, "model/predictions")
         run.forest.write().overwrite().save(store.path("model/forest"))
+        run.release()
         _MODEL_RUNS[store.root] = M.ModelRun(run.codes, split, run.weights, run.forest, pred)
     return _MODEL_RUNS[store.root]
 
@@ -386,6 +391,26 @@ def full_refresh_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def clean_table_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh the clean tables, name them in the session's catalog for SQL, and list their columns."""
+    full_refresh_load(spark, raw_dir)
+    return list_columns(spark, register_clean_tables(spark, Store.for_input(spark, raw_dir)))
+
+
+def csv_export_load(spark: SparkSession, csv_dir: str, multiline: bool | None = None) -> DataFrame:
+    """Rebuild the clean tables from the CSV exports ``<csv_dir>/<table>.csv`` and profile all columns.
+
+    ``multiline`` allows line breaks in the text of every table, not only of reviews; a file is
+    then read by one task.
+    """
+    configure(spark)
+    store = Store.for_input(spark, csv_dir)
+    _forget(store)
+    market = Marketplace(spark, csv_dir, reader=partial(read_csv_export, multiline=multiline))
+    tables = {t: store.replace(market.clean(t), f"clean/{t}") for t in LOAD_ORDER}
+    return PR.column_fill(tables | {"order_payments": market.raw("order_payments", with_order=False)})
+
+
 def document_report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     docs = _docs(spark, raw_dir)
     return P.document_report_suite(Store.for_input(spark, raw_dir), docs)

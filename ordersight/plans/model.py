@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -134,6 +134,10 @@ def assemble(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(prepared)
 
 
+#: training rows that one task passes over, once there are enough of them
+ROWS_PER_PARTITION = 100_000
+
+
 @dataclass
 class ModelRun:
     codes: DataFrame
@@ -141,6 +145,17 @@ class ModelRun:
     weights: DataFrame
     forest: RandomForestClassificationModel
     predictions: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Free what training kept in memory, once split and predictions are written."""
+        for df in self.cached:
+            df.unpersist()
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for training: by the number of rows alone, so that every cluster grows the same forest."""
+    return min(max(rows // ROWS_PER_PARTITION, 16), 20_000)
 
 
 def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int,
@@ -148,10 +163,10 @@ def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int,
     """Fit the weighted forest. Codes are used as ordered numbers, so ``max_bins``
     must reach the largest code count to keep every category separable."""
     weighted = train_rows.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
-    # Spread the rows over every core for the many passes training makes; hash placement
-    # and a sort within partitions keep the bootstrap samples, hence the forest, repeatable.
-    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
-    weighted = weighted.repartition(parallelism, "order_id").sortWithinPartitions("order_id")
+    # Spread the rows for the many passes training makes; hash placement and a sort within
+    # partitions keep the bootstrap samples, hence the forest, repeatable.
+    partitions = training_partitions(weights.agg(F.sum("rows")).first()[0])
+    weighted = weighted.repartition(partitions, "order_id").sortWithinPartitions("order_id")
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 maxBins=max_bins, **TRAINING_SETTINGS, **(params or FOREST_PARAMS))
     return rf.fit(assemble(weighted))
@@ -182,7 +197,8 @@ def train_and_score(rows: DataFrame, seed: int = SPLIT_SEED, params: dict | None
     train = sided.filter(F.col("side") == "train")
     test = sided.filter(F.col("side") == "test")
     forest = forest_train(train, weights, max_bins, params)
-    return ModelRun(codes, split, weights, forest, forest_predict(forest, test))
+    return ModelRun(codes, split, weights, forest, forest_predict(forest, test),
+                    [rows, codes, split, weights])
 
 
 # --- evaluation over (late, p_late, prediction)

@@ -8,6 +8,8 @@ values, and the interpolation runs over that small table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,3 +177,17 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def column_fill(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each table: how many values it has and, for text, their total length."""
+    parts = []
+    for name, df in tables.items():
+        columns = []
+        for f in df.schema:
+            text = f.dataType == T.StringType()
+            length = F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) if text else F.lit(None)
+            columns.append(F.struct(F.lit(f.name).alias("column_name"), F.count(f.name).alias("filled"),
+                                    length.cast("long").alias("characters")))
+        parts.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)

@@ -6,7 +6,7 @@ loaders, so defining them again (or reloading the data) never copies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,18 +63,35 @@ def clean_schema(table: str) -> T.StructType:
 
 
 def register_clean_tables(spark: SparkSession, store: Store, prefix: str = "") -> list[str]:
-    """Define (or redefine) the six clean tables over the store; returns their names."""
+    """Define (or redefine) the six clean tables over the store; returns their names.
+
+    A table of the same name that owns its data is not replaced, as that would delete the data.
+    """
     names = []
     for table in LOAD_ORDER:
         name = f"{prefix}{table}"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"DROP TABLE {name}")  # external: the data stays
+        known = f"{spark.catalog.currentDatabase()}.{name}"
+        if spark.catalog.tableExists(known):
+            if spark.catalog.getTable(known).tableType != "EXTERNAL":
+                raise ValueError(f"{known} exists and owns its data; drop or rename it first")
+            spark.sql(f"DROP TABLE {known}")  # external: the data stays
         spark.catalog.createTable(name, path=store.path(f"clean/{table}"), source="parquet",
                                   schema=clean_schema(table), description=TABLE_COMMENTS[table])
         names.append(name)
     return names
 
 
+def list_columns(spark: SparkSession, names: list[str]) -> DataFrame:
+    """A row for each column of the named tables: its place and type, with the table's comment and rows."""
+    rows = []
+    for name in names:
+        table, comment = spark.table(name), spark.catalog.getTable(name).description
+        n = table.count()
+        rows += [(name, i, f.name, f.dataType.simpleString(), comment, n) for i, f in enumerate(table.schema, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, "
+                                       "data_type string, table_comment string, row_count long")
+
+
 def literal_rows(spark: SparkSession, table: str, rows: list[tuple]):
     """Literal rows of a clean table, given by position; timestamp and decimal
     columns may be given as text and are coerced to the declared types."""

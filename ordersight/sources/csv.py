@@ -1,6 +1,6 @@
 """Read raw exports from headed CSV files, as the source system writes them.
 
-Columns are picked by header name (extra columns are ignored), read as text,
+Columns are picked by the header of their own file (extra columns are ignored), read as text,
 and cast to the export schema: unquoted blank fields become NULL and a quoted
 empty field stays empty text (a list of missing-value tokens can be passed,
 but ``NA`` is also a real state code, so none is the default), timestamps are parsed zone-less (malformed text fails the read under ANSI
@@ -14,6 +14,9 @@ start of the file block a task reads, and an id that increases within a task.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,16 +60,42 @@ def _typed(c: str, t: T.DataType, null_tokens: list[str]):
     return F.regexp_replace(text, r"\.0+$", "").cast(t).alias(c)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of an export, those with the same header line together.
+
+    Takes one pass over the lines, which are not parsed; only file names reach the caller.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("line")))
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in r.files] for r in files.orderBy("files").collect()]
+
+
 def read_csv_export(spark: SparkSession, raw_dir: str, table: str, with_order: bool = True,
                     null_tokens: list[str] | None = None,
                     multiline: bool | None = None) -> DataFrame:
-    """One raw export from ``<raw_dir>/<table>.csv`` (a file or a folder of files)."""
+    """One raw export from ``<raw_dir>/<table>.csv`` (a file or a folder of files).
+
+    Files may order their columns differently. ``multiline`` allows line breaks in quoted text.
+    """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     multiline = table in MULTILINE_TABLES if multiline is None else multiline
+    path = csv_path(raw_dir, table)
+    layouts = _files_by_header(spark, path) or [[path]]
+    return reduce(DataFrame.unionByName, [_read_files(spark, files, table, with_order, tokens, multiline)
+                                          for files in layouts])
+
+
+def _read_files(spark: SparkSession, files: list[str], table: str, with_order: bool,
+                tokens: list[str], multiline: bool) -> DataFrame:
+    """Files that share one header line."""
     df = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
           .option("multiLine", multiline).option("mode", "FAILFAST")
           .option("emptyValue", _EMPTY)
-          .csv(csv_path(raw_dir, table)))
+          .csv(files))
     if with_order:
         df = df.select(
             "*",

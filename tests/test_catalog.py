@@ -1,5 +1,7 @@
 import tempfile
 
+import pytest
+
 from ordersight.plans import orchestration as P
 from ordersight.sources.catalog import register_clean_tables
 from ordersight.sources.store import Store
@@ -35,3 +37,24 @@ def test_literal_rows_are_coerced_and_appended(spark, data_dir):
     assert spark.table("lit_orders").count() == before + 1
     items = literal_rows(spark, "order_items", [("o-lit", 1, "p", "s", None, "189.90", "25.5")]).first()
     assert str(items.price) == "189.90" and str(items.freight_value) == "25.50"
+
+
+def test_catalogue_lists_the_columns_of_named_tables(spark, data_dir):
+    from ordersight import jobs
+    raw_dir = f"{data_dir}/sf0.001"
+    rows = jobs.clean_table_catalog(spark, raw_dir).collect()
+    assert rows == jobs.clean_table_catalog(spark, raw_dir).collect()
+    for table in ["customers", "orders", "order_items"]:
+        loaded = getattr(jobs, f"load_{table}")(spark, raw_dir)
+        listed = sorted((r.position, r.column_name, r.data_type) for r in rows if r.table_name == table)
+        assert listed == [(i, *c) for i, c in enumerate(loaded.dtypes, 1)]
+        assert {r.row_count for r in rows if r.table_name == table} == {loaded.count()}
+        assert all(r.table_comment for r in rows)
+
+
+def test_a_table_that_owns_its_data_is_not_replaced(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    spark.range(3).write.saveAsTable("own_customers")
+    with pytest.raises(ValueError, match="owns its data"):
+        register_clean_tables(spark, store, prefix="own_")
+    assert spark.table("own_customers").count() == 3

@@ -70,3 +70,15 @@ def test_ingested_csv_gives_the_same_clean_tables(spark, data_dir):
     for t in ["customers", "products", "orders", "order_reviews"]:
         assert a.clean(t).exceptAll(b.clean(t)).count() == 0, t
         assert b.clean(t).exceptAll(a.clean(t)).count() == 0, t
+
+
+def test_files_with_different_column_orders(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    os.mkdir(os.path.join(folder, "customers.csv"))
+    # made-up customers for the test; the second file has other columns first
+    with open(os.path.join(folder, "customers.csv", "a.csv"), "w") as f:
+        f.write("customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\nc1,u1,01310,sao paulo,SP\n")
+    with open(os.path.join(folder, "customers.csv", "b.csv"), "w") as f:
+        f.write("customer_state,customer_city,customer_zip_code_prefix,customer_id,customer_unique_id\nNA,natal,00020,c2,u2\n")
+    rows = read_csv_export(spark, folder, "customers").orderBy("customer_id").drop("_src_file", "_src_row").collect()
+    assert [tuple(r) for r in rows] == [("c1", "u1", "01310", "sao paulo", "SP"), ("c2", "u2", "00020", "natal", "NA")]

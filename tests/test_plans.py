@@ -9,7 +9,7 @@ from ordersight import jobs
 
 JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
         and getattr(getattr(jobs, name), "__module__", "") == "ordersight.jobs"
-        and name not in ("model_run",)]
+        and name not in ("model_run", "csv_export_load")]  # the latter reads CSV files
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
           "PythonUDF"]
