@@ -2,14 +2,16 @@
 
 The element trees of a host's pages are merged by style: an element's path of tags and classes.
 A container whose layout and text hardly differ between the host's distinct pages belongs to the
-template. Its importance is the entropy of both, relative to the most they could have, and
-branches of low importance are cut from every page. What elements say about themselves comes
-first: menus, adverts, comments and the like go by tag and name on any host, and the headings and
-paragraphs of an article stay even where pages repeat them.
+template. Its importance is the entropy of both over all these pages, relative to the most it could
+be. A branch of low importance is cut from the pages that show what is repeated there; a page with
+a text of its own at the same place keeps it. What elements say about themselves comes first:
+menus, adverts, comments and the like go by tag and name on any host, and nothing within an article
+or a page's main part is judged by what other pages show.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ordersight.llm.tables import small_batches, stored
 from ordersight.operators.joins import bounded_broadcast
 
-#: entropy below which a container is part of the template, and pages that must show it
+#: entropy below which a container is part of the template, and distinct pages that a host must have
 UNIMPORTANT = 0.2
 LEAST_PAGES = 4
 
@@ -38,6 +40,8 @@ WHOLE_NAMES = {"alert", "footer", "header", "masthead", "page-footer", "page-hea
 BLOCKS = set("address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
              "legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = {"div", "section", "table", "ul", "ol", "dl", "article", "main", "center", "details"}
+#: elements that hold the main text, the surest first
+MAIN_PARTS = ("article", "main")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: elements that a new one of the same kind closes, up to the enclosing container
 CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -107,16 +111,16 @@ def parse(html: str | None) -> Element:
     return page.root
 
 
-def _walk(node: Element) -> Iterator[Element]:
-    """The element and all below it that aren't furniture, in page order."""
+def _walk(node: Element, without: tuple[str, ...] = ()) -> Iterator[Element]:
+    """The element and all below it that aren't furniture nor in an element with a tag of ``without``, in page order."""
     todo = [node]
     while todo:
         node = todo.pop()
         yield node
-        todo += [c for c in reversed(node.children) if isinstance(c, Element) and not c.furniture]
+        todo += [c for c in reversed(node.children) if isinstance(c, Element) and not c.furniture and c.tag not in without]
 
 
-def text_of(node: Element, cut: frozenset[str] = frozenset()) -> str:
+def text_of(node: Element, cut: frozenset[str] | set[str] = frozenset()) -> str:
     """Text below an element without furniture and without branches whose path is in ``cut``."""
     out, todo = [], [node]
     while todo:
@@ -129,22 +133,40 @@ def text_of(node: Element, cut: frozenset[str] = frozenset()) -> str:
     return " ".join("".join(out).split())
 
 
-def main_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
-    """Text of the page's articles, or of its main part, or else of all that is left of it."""
+def _digest(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def container_looks(page: Element, among: set[str] | None = None) -> dict[str, int]:
+    """Digest of layout and text of the containers at each path (of ``among``), outside of articles and main parts."""
+    seen = {}
+    for node in _walk(page, MAIN_PARTS):
+        if node.tag in CONTAINERS and (among is None or node.path in among):
+            layout = ",".join(c.path.rpartition(">")[2] for c in node.children if isinstance(c, Element))
+            seen.setdefault(node.path, []).extend((layout, text_of(node)))
+    return {path: _digest(*parts) for path, parts in seen.items()}
+
+
+def main_text(html: str | None, template: frozenset[tuple[str, int]] = frozenset()) -> str:
+    """Text of the page's articles, or of its main part, or else of all that is left of it.
+
+    What is left is the page without furniture and without the containers whose path and look are in ``template``.
+    """
     page = parse(html)
-    for tag in ("article", "main"):
+    for tag in MAIN_PARTS:
         found, inside = [], set()
         for node in _walk(page):
             if node.tag == tag and id(node) not in inside:
                 found.append(node)
                 inside |= {id(x) for x in _walk(node)}
         if found:
-            return " ".join(filter(None, (text_of(x, cut) for x in found)))
-    return text_of(page, cut)
+            return " ".join(filter(None, map(text_of, found)))
+    looks = container_looks(page, {path for path, _ in template}) if template else {}
+    return text_of(page, {path for path, look in looks.items() if (path, look) in template})
 
 
 def site_styles(pages: DataFrame) -> DataFrame:
-    """A row for each container of each page: host, path, and digests of its layout and text.
+    """A row for each page, with an empty path, and one for each path of its containers: host, path, page, look.
 
     A page's digest is that of all its text, so that copies of a page can count once.
     """
@@ -154,33 +176,28 @@ def site_styles(pages: DataFrame) -> DataFrame:
             out = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 page = parse(html)
-                whole, seen = text_of(page), {}
-                for node in _walk(page):
-                    if node.tag in CONTAINERS and node.tag not in ("article", "main"):
-                        layout, text = seen.setdefault(node.path, ([], []))
-                        layout.append(",".join(c.path.rpartition(">")[2] for c in node.children if isinstance(c, Element)))
-                        text.append(text_of(node))
-                out += [(host, whole, path, "|".join(a), "|".join(b)) for path, (a, b) in seen.items()]
-            columns = zip(*out, strict=True) if out else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["host", "page", "path", "layout", "text"])
+                whole = _digest(text_of(page))
+                out += [(host, path, whole, look) for path, look in {"": 0, **container_looks(page)}.items()]
+            columns = zip(*out, strict=True) if out else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
+                                             names=["host", "path", "page", "look"])
 
-    rows = pages.select("host", "html").mapInArrow(read, "host string, page string, path string, layout string, text string")
-    return rows.select("host", "path", *(F.xxhash64(c).alias(c) for c in ("page", "layout", "text")))
+    return pages.select("host", "html").mapInArrow(read, "host string, path string, page long, look long")
 
 
 def template_branches(styles: DataFrame) -> DataFrame:
-    """Containers of low importance by host: host and cut (array of paths)."""
-    distinct = styles.distinct()
+    """Containers of low importance by host: host and template (array of path and look).
 
-    def entropy(of: str) -> DataFrame:
-        shown = distinct.groupBy("host", "path", of).agg(F.count("*").alias("n"))
-        total = F.sum("n")
-        spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-        return shown.groupBy("host", "path").agg(total.alias("pages"), (spread / F.log(F.greatest(total, F.lit(2)))).alias(of))
-
-    importance = F.greatest("layout", "text")
-    return (entropy("layout").join(entropy("text").drop("pages"), ["host", "path"])
-            .where((F.col("pages") >= LEAST_PAGES) & (importance < UNIMPORTANT)).groupBy("host").agg(F.collect_list("path").alias("cut")))
+    Entropy is taken over all distinct pages of the host. One that lacks a container differs from
+    all others there, just as one that shows something of its own.
+    """
+    repeated = stored(styles.distinct().groupBy("host", "path", "look").agg(F.count("*").alias("n")).where("n > 1"))
+    sites = repeated.where((F.col("path") == "") & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("pages"))
+    common = F.log("n") / F.log("pages")
+    branches = repeated.where("path != ''").join(sites, "host").groupBy("host", "path").agg(
+        (1 - F.sum(F.col("n") / F.col("pages") * common)).alias("importance"),
+        F.collect_list(F.when(1 - common < UNIMPORTANT, F.struct("path", "look"))).alias("looks"))
+    return branches.where(F.col("importance") < UNIMPORTANT).groupBy("host").agg(F.flatten(F.collect_list("looks")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -196,16 +213,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     small_batches(pages.sparkSession)
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
-    cut = bounded_broadcast(stored(template_branches(site_styles(pages))), max_rows=100_000)
+    templates = bounded_broadcast(stored(template_branches(site_styles(pages))), max_rows=100_000)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, frozenset(paths or ())) for html, paths in
+            texts = [main_text(html, frozenset((x["path"], x["look"]) for x in template or ())) for html, template in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(cut, "host", "left").select("page_id", "url", "html", "cut").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, f"page_id {kind}, url string, text string")
 
 
 def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,6 +28,24 @@ def test_template_of_a_site_goes(spark):
     assert got[90] == got[91] == "" and got[92].startswith("Site") and len(got) == 31
 
 
+def texts(spark, pages):
+    rows = [(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_lists_that_near_copies_share_stay(spark):
+    copy = lambda i: f"<{{0}}><p>Edition {i}</p><ul><li>flour<li>milk</ul></{{0}}>"
+    others = [f"<p>Story {i}</p>" for i in range(6)]
+    for tag in ("article", "main", "div"):
+        assert texts(spark, [copy(i).format(tag) for i in range(4)] + others)[:4] == [f"Edition {i} flour milk" for i in range(4)]
+    assert texts(spark, [copy(i).format("article") for i in range(4)])[3] == "Edition 3 flour milk"
+
+
+def test_only_pages_that_show_the_repeated_text_lose_it(spark):
+    page = lambda i: f"<h1>Story {i}</h1><div class=text>{'Subscribers only' if i < 36 else f'All about {i}'}</div>"
+    assert texts(spark, map(page, range(40))) == [f"Story {i}" if i < 36 else f"Story {i} All about {i}" for i in range(40)]
+
+
 def test_pages(spark, data_dir):
     pages = {r.page_id: r for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
     import html
