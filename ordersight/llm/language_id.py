@@ -2,7 +2,8 @@
 
 Texts are profiles of hashed letter trigrams. Linear support vector machines separate the
 families (each against the rest); within the winning family one machine for every pair of
-languages votes. A document is scored by adding up the weights of all its trigrams.
+languages votes. A document is scored by adding up the weights of all its trigrams. Every
+language that a document is labelled with is learned; each machine is fitted in a task of its own.
 """
 
 from __future__ import annotations
@@ -13,19 +14,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import documents, held_out
+from ordersight.llm.tables import documents, held_out, stored
 from ordersight.llm.words import groups, letter_splitter
+from ordersight.operators.joins import bounded_broadcast
 
 #: hashed trigrams
 BUCKETS = 4096
 #: documents of each language that the machines are fitted to, about
 TRAINING_ROWS = 600
-#: languages that are learned at most: the most frequent ones
-LANGUAGES = 64
+#: documents on each side of a family's machine, about; more are thinned out evenly
+SIDE_ROWS = 3000
 UNDETERMINED = "und"
 
 #: closely related languages; one that isn't listed is a family of its own
@@ -83,12 +86,10 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, families: dict[str
 
     ``docs`` has doc_id, text and lang. The held-out quarter and rows without lang are left out.
     """
-    learn = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = docs.where(~held_out() & F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col("lang") == r["lang"], min(1.0, rows / r["count"])).otherwise(share)
-    chosen = learn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "text", "lang")
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull())
+    shares = bounded_broadcast(stored(labelled.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))))
+    chosen = (labelled.where(F.col("text").rlike(r"\p{L}")).join(shares, "lang")
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select(F.col("doc_id").cast("long"), "text", "lang"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,23 +97,51 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, families: dict[str
                 code, fits = _trigrams(raw, offsets)
                 rows = [np.bincount(code[a:z][fits[a:z]], minlength=BUCKETS) for a, z in itertools.pairwise(offsets)]
                 packed = [(r / max(1, r.sum())).astype(np.float16).tobytes() for r in rows]
-                yield pa.RecordBatch.from_arrays([part.column(2), pa.array(packed, pa.binary())], names=["lang", "profile"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(packed, pa.binary())], names=["doc_id", "lang", "profile"])
 
-    sample = chosen.mapInArrow(profile, "lang string, profile binary").toPandas()
-    x = np.frombuffer(b"".join(sample["profile"]), np.float16).reshape(-1, BUCKETS).astype(np.float32) * SCALE
-    lang = sample["lang"].to_numpy()
+    sample = stored(chosen.mapInArrow(profile, "doc_id long, lang string, profile binary"))
+    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
     family_of = {code: name for name, codes in families.items() for code in codes}
     members = defaultdict(list)
-    for code in sorted(set(lang)):
+    for code in sorted(sizes):
         members[family_of.get(code, code)].append(code)
     groups_ = list(members.values())
     pairs = [p for g in groups_ for p in itertools.combinations(g, 2)]
-    fitted = [_fit_machine(x, np.where(np.isin(lang, g), 1, -1)) for g in groups_]
-    for a, b in pairs:
-        own = np.isin(lang, [a, b])
-        fitted.append(_fit_machine(x[own], np.where(lang[own] == a, 1, -1)))
-    weights = np.stack([w for w, _ in fitted], 1) * SCALE if fitted else np.zeros((BUCKETS, 0))
-    return Machines(groups_, pairs, weights.astype(np.float32), np.array([b for _, b in fitted]))
+    if not groups_:
+        return Machines([], [], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    fitted = _fit_in_tasks(sample, sizes, groups_, pairs)
+    weights = np.stack([np.frombuffer(r["weights"], np.float32) for r in fitted], 1) * np.float32(SCALE)
+    return Machines(groups_, pairs, weights, np.array([r["bias"] for r in fitted]))
+
+
+def _profiles(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.float16).reshape(-1, BUCKETS).astype(np.float32) * SCALE
+
+
+def _fit_in_tasks(sample: DataFrame, sizes: dict[str, int], families: list[list[str]], pairs: list[tuple[str, str]]) -> list[Row]:
+    """machine, weights and bias of the families' machines, then of the pairs' ones.
+
+    A machine's own languages come to its task by a shuffle; what families are told apart from is
+    one thinned-out sample of all languages, which every task gets.
+    """
+    thin = lambda n: min(1.0, SIDE_ROWS / n)
+    place = F.pmod(F.xxhash64("lang", "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    others = sample.where(place < thin(sum(sizes.values()))).orderBy("doc_id", "lang").toPandas()
+    sides = [(m, code, 1, thin(sum(sizes[c] for c in g))) for m, g in enumerate(families) for code in g]
+    sides += [(len(families) + m, code, side, 1.0) for m, pair in enumerate(pairs) for code, side in zip(pair, (1, -1), strict=True)]
+
+    def fit(key: tuple[int], own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["doc_id", "lang"])
+        packed, y = own["profile"], own["side"].to_numpy()
+        if key[0] < len(families):
+            rest = others.loc[~others["lang"].isin(families[key[0]]), "profile"]
+            packed, y = pd.concat([packed, rest]), np.concatenate([y, np.full(len(rest), -1)])
+        weights, bias = _fit_machine(_profiles(packed), y)
+        return pd.DataFrame({"machine": [key[0]], "weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
+
+    plan = sample.sparkSession.createDataFrame(sides, "machine int, lang string, side int, share double")
+    rows = sample.join(F.broadcast(plan), "lang").where(place < F.col("share")).select("machine", "doc_id", "lang", "side", "profile")
+    return sorted(rows.groupBy("machine").applyInPandas(fit, "machine int, weights binary, bias double").collect(), key=lambda r: r["machine"])
 
 
 def _decide(machines: Machines, margin: np.ndarray) -> tuple[str, float]:

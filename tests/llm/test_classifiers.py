@@ -1,5 +1,6 @@
 """Counts against plain ones; classifiers against labels they never saw."""
 
+import random
 import re
 from collections import Counter
 
@@ -73,6 +74,18 @@ def test_language_of_held_out_documents(spark, data_dir, make):
     assert {r.lang_pred for r in identify_languages(make(ODD), none).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    """Seventy languages with words made up for the test; the last ones have the fewest documents."""
+    rows = []
+    for k in range(70):
+        dice = random.Random(k)
+        words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        rows += [(100 * k + i, " ".join(dice.choices(words, k=60)), f"x{k:02d}") for i in range(20 if k < 60 else 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, fit_languages(docs)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir, make):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumnRenamed("toxic", "label")
     held = toxicity(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").collect()
