@@ -22,10 +22,6 @@ from ordersight.operators.joins import bounded_broadcast
 
 #: labelled documents that the weights are fitted to, about
 TRAINING_ROWS = 10_000
-#: words that get a weight, at most
-FEATURES = 512
-#: frequent words of toxic documents that may become features
-CANDIDATES = 20_000
 #: different toxic words from which a toxic document is severe
 SEVERE = 3
 GRADES = 3
@@ -39,6 +35,14 @@ class Severity(NamedTuple):
     thresholds: np.ndarray
 
 
+class TellingWords(NamedTuple):
+    """Words (sorted hashes), the logarithm of how much likelier toxic documents have each, and whether it is a toxic word."""
+
+    words: np.ndarray
+    odds: np.ndarray
+    toxic: np.ndarray
+
+
 def distinct_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text (letters and digits, A-Z lower-cased), and their texts."""
     words = split_words(raw, offsets, letter_splitter())
@@ -51,19 +55,16 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.where(~held_out()).join(bounded_broadcast(stored(known)), "doc_id").select("doc_id", "text", "toxic")
 
 
-def word_counts(labelled: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+def word_counts(labelled: DataFrame) -> DataFrame:
     """In how many documents, and in how many toxic ones, each word occurs: word (hash), docs, toxic.
 
-    ``among`` (sorted hashes) limits the words. Counts are summed up before they travel.
+    Counts are summed up before they travel.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in groups(batch, "text", LONG_GROUP_BYTES):
                 word, row = distinct_words(raw, offsets)
-                if among is not None:
-                    known = np.isin(word, among)
-                    word, row = word[known], row[known]
                 distinct, which = np.unique(word, return_inverse=True)
                 once = np.unique(which * rows.num_rows + row)
                 which, toxic = once // rows.num_rows, rows.column(2).to_numpy()[once % rows.num_rows]
@@ -75,20 +76,23 @@ def word_counts(labelled: DataFrame, among: np.ndarray | None = None) -> DataFra
     return counted.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
 
-def telling_words(labelled: DataFrame, docs: int, toxic: int, limit: int = FEATURES) -> np.ndarray:
-    """Words whose presence tells most about the label, by chi-squared over all labelled documents.
+def telling_words(labelled: DataFrame, docs: int, toxic: int) -> TellingWords:
+    """All words whose presence tells about the label, by chi-squared over all labelled documents.
 
-    Only words that toxic documents use at least three times as often as others can qualify, so
-    the most frequent ``CANDIDATES`` words of toxic documents are looked at. Sorted hashes.
+    Toxic documents must use them at least three times as often as others; the test says nothing
+    about words of fewer than three toxic documents.
     """
-    used = word_counts(labelled.where("toxic = 1")).where("toxic >= 3").orderBy(F.desc("toxic"), "word").limit(CANDIDATES)
-    among = np.sort(np.array([r.word for r in used.select("word").collect()], np.int64).view(np.uint64))
     share = toxic / docs
     off = F.col("toxic") - share * F.col("docs")
     strength = off * off / (F.col("docs") * share * (1 - share)) * docs / (docs - F.col("docs") + 1)
-    often = F.col("toxic") * (docs - toxic) > 3 * (F.col("docs") - F.col("toxic")) * toxic
-    best = word_counts(labelled, among).where((strength > 15) & often).orderBy(strength.desc(), "word").limit(limit)
-    return np.sort(np.array([r.word for r in best.select("word").collect()], np.int64).view(np.uint64))
+    harmless = F.col("docs") - F.col("toxic")
+    likelier = lambda times: F.col("toxic") * (docs - toxic) > times * harmless * toxic
+    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((harmless + 0.5) / (docs - toxic + 1))
+    found = (word_counts(labelled).where((F.col("toxic") >= 3) & (strength > 15) & likelier(3))
+             .select("word", odds.alias("odds"), likelier(5).cast("int").alias("clear")).toArrow())
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return TellingWords(words[order], found["odds"].to_numpy()[order], found["clear"].to_numpy()[order])
 
 
 def word_presence(labelled: DataFrame, words: np.ndarray) -> DataFrame:
@@ -107,16 +111,25 @@ def word_presence(labelled: DataFrame, words: np.ndarray) -> DataFrame:
     return labelled.mapInArrow(look, "toxic int, has array<int>")
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, rounds: int = 1500, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered thresholds by gradient steps on the likelihood of the cumulative links."""
+def _fit(row: np.ndarray, word: np.ndarray, words: int, grade: np.ndarray, rounds: int = 1500, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds by gradient steps on the likelihood of the cumulative links.
+
+    Document ``row[i]`` has the word at place ``word[i]``.
+    """
+    by_row = lambda w: np.bincount(row, w[word], len(grade))
+    by_word = lambda v: np.bincount(word, v[row], words) / len(grade)
+    v = np.ones(words)
+    for _ in range(30):
+        v = by_word(by_row(v / max(np.linalg.norm(v), 1e-12)))
+    step = min(1.0, 4 / max(np.linalg.norm(v), 1e-12))  # larger ones overshoot where documents share many words
     above = grade[:, None] > np.arange(GRADES - 1)
-    w, gaps = np.zeros(x.shape[1]), np.array([1.0, 0.5])
+    w, gaps = np.zeros(words), np.array([1.0, 0.5])
     moved = [np.zeros_like(w), np.zeros_like(gaps)]
     for _ in range(rounds):
         thresholds = np.cumsum(np.concatenate([gaps[:1], np.maximum(gaps[1:], 0.05)]))
-        off = above - 1 / (1 + np.exp(-np.clip((x @ w)[:, None] - thresholds, -30, 30)))
+        off = above - 1 / (1 + np.exp(-np.clip(by_row(w)[:, None] - thresholds, -30, 30)))
         down = -off.mean(0)
-        steps = x.T @ off.sum(1) / len(x) - ridge * w, np.array([down[k:].sum() for k in range(len(gaps))])
+        steps = step * (by_word(off.sum(1)) - ridge * w), np.array([down[k:].sum() for k in range(len(gaps))])
         for m, s in zip(moved, steps, strict=True):
             m *= 0.9
             m += s
@@ -127,24 +140,33 @@ def _fit(x: np.ndarray, grade: np.ndarray, rounds: int = 1500, ridge: float = 1e
 def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severity:
     """Choose words over all labelled documents, then fit weights to about ``rows`` of them.
 
+    Toxic and harmless documents are sampled apart, half of each if there are enough, and the
+    thresholds are then moved to their true shares. Words that the sample lacks are weighted by
+    their counts in all labelled documents, on the scale of the fitted weights.
+
     ``labels`` has doc_id and toxic (0 or 1; others are ignored). The held-out quarter is left
     out. If labels don't tell two classes apart, every document gets severity 0.
     """
     labelled = labelled_documents(documents(docs), labels)
     total = labelled.agg(F.count("*").alias("docs"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    words = telling_words(labelled, total.docs, total.toxic) if 0 < total.toxic < total.docs else np.zeros(0, np.uint64)
-    if not len(words):
-        return Severity(words, np.zeros(0), np.full(GRADES - 1, 50.0))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < min(1.0, rows / total.docs) * (1 << 20)
-    sample = word_presence(labelled.where(chosen), words).collect()
-    x = np.zeros((len(sample), len(words)))
-    for i, r in enumerate(sample):
-        x[i, r.has] = 1
-    toxic = np.array([r.toxic for r in sample])
-    speaks = x[toxic == 1].mean(0) > 5 * x[toxic == 0].mean(0) if 0 < toxic.sum() < len(toxic) else np.zeros(len(words), bool)
-    grade = toxic * (1 + (x[:, speaks].sum(1) >= SEVERE))
-    weights, thresholds = _fit(x, grade)
-    return Severity(words, weights, thresholds)
+    harmless = total.docs - total.toxic
+    known = telling_words(labelled, total.docs, total.toxic) if total.toxic and harmless else None
+    if known is None or not len(known.words):
+        return Severity(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 50.0))
+    take = min(total.toxic, max(rows / 2, rows - harmless))
+    share = F.when(F.col("toxic") == 1, take / total.toxic).otherwise(min(1.0, (rows - take) / harmless))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
+    sample = word_presence(labelled.where(chosen), known.words).collect()
+    toxic = np.array([r.toxic for r in sample], np.int64)
+    row = np.repeat(np.arange(len(sample)), [len(r.has) for r in sample])
+    word = np.array([i for r in sample for i in r.has], np.int64)
+    grade = toxic * (1 + (np.bincount(row, known.toxic[word], len(sample)) >= SEVERE))
+    weights, thresholds = _fit(row, word, len(known.words), grade)
+    seen = np.bincount(word, minlength=len(weights)) > 0
+    if seen.any():
+        weights[~seen] = known.odds[~seen] * max(0.0, weights[seen] @ known.odds[seen] / (known.odds[seen] @ known.odds[seen]))
+    sampled = max(1, toxic.sum()) / max(1, (toxic == 0).sum())
+    return Severity(known.words, weights, thresholds + np.log(sampled * harmless / total.toxic))
 
 
 def score_toxicity(docs: DataFrame, model: Severity) -> DataFrame:

@@ -94,3 +94,13 @@ def test_toxicity_of_held_out_documents(spark, data_dir, make):
     assert all(0 <= r.severity <= 2 for r in held)
     nothing = fit_severity(make(ODD), spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.severity < 0.01 for r in score_toxicity(make(ODD), nothing).collect())
+
+
+def test_every_toxic_word_counts(spark):
+    """Seven hundred rare words, made up for the test, of which each toxic document has ten."""
+    rows = [(i, " ".join(f"bad{i % 70 * 10 + j}" for j in range(10)) + f" some plain text {i % 9}", 1) for i in range(560)]
+    rows += [(i, f"some plain text {i % 9} and more", 0) for i in range(1000, 6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample in (10_000, 200):
+        model = fit_severity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), sample)
+        assert {r.doc_id for r in score_toxicity(docs, model).where("score >= 0.5").collect()} == set(range(560))
