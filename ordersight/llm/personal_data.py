@@ -42,7 +42,7 @@ HINT = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9A-Fa-f][.:][0-9A-Fa-f]", "card":
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 #: characters before and after a span that the trees see
 CONTEXT = 24
-#: candidates that the trees are fitted to, at most
+#: spans that the trees are fitted to, at most; certain and proposed ones of each kind have equal parts of it
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 12, 3
 
@@ -161,7 +161,8 @@ def span_score(trees: list[tuple[float, object]], features: Column) -> Column:
 def fit_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> Scorer:
     """Fit the trees to at most ``rows`` spans, chosen by a hash of document and place.
 
-    A kind without certain spans gets nothing added, nor does any kind if all spans are certain.
+    Certain and proposed spans of each kind are sampled apart, so that many of one kind don't crowd
+    out the others. What certain spans usually score is taken over all of them. A kind without certain spans gets nothing added, nor does any kind if all spans are certain.
     """
     text = F.col("text")
     spans = (documents(docs).withColumn("certain", certain_spans(text)).withColumn("proposed", proposed_spans(text, F.col("certain")))
@@ -169,17 +170,23 @@ def fit_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> Scorer:
              .select("doc_id", "text", F.explode(F.concat(
                  F.transform("certain", lambda s: F.struct(s.alias("span"), F.lit(1.0).alias("label"))),
                  F.transform("proposed", lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("label"))))).alias("s")))
-    sample = stored(spans.select("doc_id", F.col("s.span.kind").alias("kind"), F.col("s.span.start").alias("start"), F.col("s.label").alias("label"),
-                                 F.array(*span_features(text, F.col("s.span"))).alias("features"))
-                    .orderBy(F.xxhash64("doc_id", "kind", "start"), "doc_id", "kind", "start", "label").limit(rows))
-    if sample.select("label").distinct().count() < 2:
+    every = stored(spans.select("doc_id", F.col("s.span.kind").alias("kind"), F.col("s.span.start").alias("start"), F.col("s.label").alias("label"),
+                                F.array(*span_features(text, F.col("s.span"))).cast("array<float>").alias("features")))
+    counts = every.groupBy("kind", "label").count().collect()
+    if len({r["label"] for r in counts}) < 2:
         return Scorer([], {})
+    place, share = F.xxhash64("doc_id", "kind", "start"), F.lit(0.0)
+    for r in counts:
+        part = min(1.0, rows / (2 * len(KINDS)) / r["count"])
+        share = F.when((F.col("kind") == r["kind"]) & (F.col("label") == r["label"]), part).otherwise(share)
+    sample = stored(every.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).withColumn("features", F.col("features").cast("array<double>"))
+                    .orderBy(place, "doc_id", "kind", "start", "label").limit(rows))
     width = len(span_features(text, F.struct(F.lit("").alias("value"), F.lit("").alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"))))
     flat = sample.select("label", *(F.col("features")[i].alias(f"f{i}") for i in range(width)))
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(
         VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="features").transform(flat).select("label", "features"))
     trees = [(w, _read_tree(t.toDebugString.strip().split("\n")[1:])) for w, t in zip(model.treeWeights, model.trees, strict=True)]
-    usual = sample.where("label = 1").groupBy("kind").agg(F.avg(span_score(trees, F.col("features"))).alias("score")).collect()
+    usual = every.where("label = 1").groupBy("kind").agg(F.avg(span_score(trees, F.col("features"))).alias("score")).collect()
     return Scorer(trees, {r["kind"]: r["score"] / 2 for r in usual})
 
 

@@ -76,6 +76,12 @@ def test_trees_add_cards_with_a_wrong_digit(make):
     assert all(found[500 + i] == [] for i in range(60))
 
 
+def test_number_tables_do_not_crowd_out_other_kinds(make):
+    texts = {1: "write to a.b@example.org", 2: "the host is 10.0.0.1 today", 3: "my card is 4111 1111 1111 1111", 4: "call +44 20 7946 0958 now"}
+    docs = make(texts | {100 + i: "; ".join(f"{200 + i} {1000 + k} 5678" for k in range(50)) for i in range(60)})
+    assert set(fit_scorer(docs, 80).threshold) == set(PLAIN)
+
+
 def test_redaction_and_no_candidates(make):
     docs = make({1: "é a@b.c and 1.2.3.4!", 2: "nothing", 3: None})
     assert fit_scorer(docs.where("doc_id > 1")).trees == []
