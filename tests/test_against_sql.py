@@ -13,7 +13,7 @@ from ordersight.plans import profiling as PR
 from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 
-from conftest import assert_same
+from reference_sql import assert_same
 
 CASES = [
     # (job, reference SQL, ordered)

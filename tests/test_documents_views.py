@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordersight import jobs
 from ordersight.plans import documents as DOC
 
-from conftest import duck
+from reference_sql import duck
 
 
 def test_late_order_json(spark, data_dir):
