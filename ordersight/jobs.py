@@ -23,6 +23,7 @@ from ordersight.plans import profiling as PR
 from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
+from ordersight.plans.loading import list_rejects, load_tables, read_clean
 from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
 from ordersight.sources.catalog import list_columns, register_clean_tables
@@ -67,7 +68,8 @@ def _load(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     configure(spark)
     store = Store.for_input(spark, raw_dir)
     _forget(store)
-    return store.replace(Marketplace(spark, raw_dir).clean(table), f"clean/{table}")
+    load_tables(Marketplace(spark, raw_dir), store, [table])
+    return read_clean(store, table)
 
 
 def load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -391,23 +393,33 @@ def full_refresh_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def load_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load all six tables and list every raw row that was left out, with the reason.
+
+    The rows themselves are stored beside the clean tables (``loading.rejected_rows``).
+    """
+    full_refresh_load(spark, raw_dir)
+    return list_rejects(Store.for_input(spark, raw_dir))
+
+
 def clean_table_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refresh the clean tables, name them in the session's catalog for SQL, and list their columns."""
     full_refresh_load(spark, raw_dir)
     return list_columns(spark, register_clean_tables(spark, Store.for_input(spark, raw_dir)))
 
 
-def csv_export_load(spark: SparkSession, csv_dir: str, multiline: bool | None = None) -> DataFrame:
+def csv_export_load(spark: SparkSession, csv_dir: str, multiline: bool | None = None, store: Store | None = None) -> DataFrame:
     """Rebuild the clean tables from the CSV exports ``<csv_dir>/<table>.csv`` and profile all columns.
 
     ``multiline`` allows line breaks in the text of every table, not only of reviews; a file is
-    then read by one task.
+    then read by one task. The tables replace those in ``store``, by default the one of ``csv_dir``.
     """
     configure(spark)
-    store = Store.for_input(spark, csv_dir)
+    store = store or Store.for_input(spark, csv_dir)
     _forget(store)
     market = Marketplace(spark, csv_dir, reader=partial(read_csv_export, multiline=multiline))
-    tables = {t: store.replace(market.clean(t), f"clean/{t}") for t in LOAD_ORDER}
+    load_tables(market, store, LOAD_ORDER)
+    tables = {t: read_clean(store, t) for t in LOAD_ORDER}
     return PR.column_fill(tables | {"order_payments": market.raw("order_payments", with_order=False)})
 
 

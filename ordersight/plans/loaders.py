@@ -119,6 +119,11 @@ class Marketplace:
                 self.clean(table), self.raw(table, with_order=False), self.max_broadcast_rows)
         return self._catalogue[table]
 
+    def use(self, table: str, df: DataFrame) -> None:
+        """Take a clean table from ``df`` from now on, for example from where it was written."""
+        self._clean[table] = df
+        self._catalogue.pop(table, None)
+
     def clean(self, table: str) -> DataFrame:
         if table in self._clean:
             return self._clean[table]
@@ -252,3 +257,29 @@ SELECT * FROM (
   UNION ALL SELECT 'sellers', count(*) FROM clean_sellers)
 ORDER BY table_name
 """
+
+# Every raw row that the clean tables leave out, with the reason.
+LOAD_REJECTS_SQL = CLEAN_TABLES_SQL.rstrip() + """,
+repeats AS (
+  SELECT 'customers' AS table_name, customer_id AS row_key, row_number() OVER (PARTITION BY customer_id ORDER BY _seq) AS nth FROM raw_customers
+  UNION ALL SELECT 'sellers', seller_id, row_number() OVER (PARTITION BY seller_id ORDER BY _seq) FROM raw_sellers
+  UNION ALL SELECT 'products', product_id, row_number() OVER (PARTITION BY product_id ORDER BY _seq) FROM raw_products
+  UNION ALL SELECT 'orders', order_id, row_number() OVER (PARTITION BY order_id ORDER BY _seq) FROM raw_orders
+  UNION ALL SELECT 'order_reviews', review_id, row_number() OVER (PARTITION BY review_id ORDER BY _seq) FROM raw_reviews)
+SELECT table_name, row_key, 'repeated_key' AS reason, NULL AS missing_id FROM repeats WHERE nth > 1
+UNION ALL
+SELECT 'orders', order_id, 'unknown_customer', customer_id FROM first_orders
+WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)
+UNION ALL
+SELECT 'order_reviews', review_id, 'unknown_order', order_id FROM first_reviews
+WHERE order_id NOT IN (SELECT order_id FROM clean_orders)
+UNION ALL
+SELECT 'order_items', order_id, reason,
+       CASE reason WHEN 'unknown_order' THEN order_id WHEN 'unknown_product' THEN product_id ELSE seller_id END
+FROM (SELECT order_id, product_id, seller_id,
+        CASE WHEN order_id NOT IN (SELECT order_id FROM clean_orders) THEN 'unknown_order'
+             WHEN product_id NOT IN (SELECT product_id FROM clean_products) THEN 'unknown_product'
+             WHEN seller_id NOT IN (SELECT seller_id FROM clean_sellers) THEN 'unknown_seller' END AS reason
+      FROM order_items)
+WHERE reason IS NOT NULL
+"""

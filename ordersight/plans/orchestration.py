@@ -1,9 +1,9 @@
 """Pipelines: full refresh of the clean tables, the document report suite, and
 the staged run of load -> gates -> documents -> reports -> model.
 
-The full refresh validates the rows about to be written before writing any
-table, so a strict failure leaves the published tables as they were, and a
-restart recomputes the same deterministic result.
+The full refresh publishes its tables only when all are written and checked, so
+a failure leaves the published tables as they were, and a restart recomputes the
+same deterministic result.
 
 The staged run records each stage's outcome in a small progress table; a rerun
 reads it, skips finished stages and resumes at the first unfinished one.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
 from ordersight.plans import model as M
-from ordersight.plans import quality as Q
 from ordersight.plans.loaders import Marketplace
+from ordersight.plans.loading import load_tables, read_clean
 from ordersight.schemas import CLEAN_SOURCE, LOAD_ORDER
 from ordersight.sources.store import Store
 
@@ -35,7 +35,7 @@ class StoredMarketplace(Marketplace):
         super().__init__(spark, raw_dir, **kw)
         self.store = store
         for t in CLEAN_SOURCE:
-            self._clean[t] = store.read(f"clean/{t}")
+            self.use(t, read_clean(store, t))
 
     def first_orders(self) -> DataFrame:
         return self.clean("orders")
@@ -48,47 +48,14 @@ class StoredMarketplace(Marketplace):
         return self.clean("order_items") if typed else super().item_lines(typed=False)
 
 
-def validation_report(m: Marketplace, staged: dict[str, DataFrame]) -> DataFrame:
-    """(check, table_name, subject, violations) over the rows about to be written
-    (``staged``: the six clean tables, written or still plans)."""
-    pk = (Q.primary_key_violations(staged).groupBy("table_name")
-          .agg(F.count(F.lit(1)).alias("violations"))
-          .select(F.lit("primary_key").alias("check"), "table_name",
-                  F.lit("key").alias("subject"), "violations"))
-    nn = Q.not_null_violations(staged).select(
-        F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("subject"),
-        F.col("null_count").alias("violations"))
-    rng = Q.range_violations(staged).select(
-        F.lit("range").alias("check"), "table_name", F.col("rule").alias("subject"), "violations")
-    tf = Q.type_fit_violations({t: m.clean_raw_values(t) for t in LOAD_ORDER}).select(
-        F.lit("type_fit").alias("check"), "table_name", F.col("column_name").alias("subject"),
-        "violations")
-    return pk.unionByName(nn).unionByName(rng).unionByName(tf)
-
-
 def full_refresh_load(spark: SparkSession, raw_dir: str, store: Store,
                       strict: bool = False) -> DataFrame:
     """Rebuild all six clean tables; returns (table_name, row_count) as written.
 
-    The checks run first, over the loaders' plans: they read only keys and the
-    checked columns, so this pass shuffles narrow rows. The report is kept; in
-    strict mode any violation stops here, before a single table is touched.
-    Then each table is written once, parents first, and children are joined
-    against the written parents rather than recomputing them.
+    Each export is read and cleaned once, checked while it is written, and published with the others
+    when all are whole. In strict mode any violation leaves the published tables as they were.
     """
-    checked = Marketplace(spark, raw_dir)
-    report = store.replace(validation_report(checked, checked.clean_tables()), "clean/_validation")
-    bad = report.filter(F.col("violations") > 0)
-    if strict and bad.limit(1).count():
-        raise ValueError("validation failed; nothing was written: "
-                         + str([r.asDict() for r in bad.collect()]))
-    m = Marketplace(spark, raw_dir)
-    counts = []
-    for table in LOAD_ORDER:  # parents first; children read the written parents
-        written = store.replace(m.clean(table), f"clean/{table}")
-        m._clean[table] = written
-        counts.append((table, written.count()))
-    return spark.createDataFrame(sorted(counts), "table_name string, row_count long")
+    return load_tables(Marketplace(spark, raw_dir), store, LOAD_ORDER, strict)
 
 
 # Reports of the suite: name -> function of the documents.
@@ -175,7 +142,7 @@ def staged_run(spark: SparkSession, raw_dir: str, store: Store, min_orders: int
                       .coalesce(1), _PROGRESS)
 
     def clean_orders() -> DataFrame:
-        return store.read("clean/orders")
+        return read_clean(store, "orders")
 
     def run_stage(stage: str) -> tuple[str, int | None]:
         if stage == "load":

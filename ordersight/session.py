@@ -8,12 +8,14 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: AQE re-plans joins and coalesces shuffle partitions from
-# runtime sizes, and splits skewed join partitions. The session time zone is left alone:
+# runtime sizes, and splits skewed join partitions. Tasks that write clean and rejected
+# rows keep both files open instead of sorting their rows first. The session time zone is left alone:
 # every date rule works on zone-less values and gives the same answer in any zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

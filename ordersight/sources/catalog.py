@@ -6,6 +6,8 @@ loaders, so defining them again (or reloading the data) never copies rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +67,8 @@ def clean_schema(table: str) -> T.StructType:
 def register_clean_tables(spark: SparkSession, store: Store, prefix: str = "") -> list[str]:
     """Define (or redefine) the six clean tables over the store; returns their names.
 
-    A table of the same name that owns its data is not replaced, as that would delete the data.
+    They show the version that is current now. An earlier table of the same name gives way; if it owns
+    its data, it is kept under another name, as dropping it would delete the data.
     """
     names = []
     for table in LOAD_ORDER:
@@ -73,9 +76,10 @@ def register_clean_tables(spark: SparkSession, store: Store, prefix: str = "") -
         known = f"{spark.catalog.currentDatabase()}.{name}"
         if spark.catalog.tableExists(known):
             if spark.catalog.getTable(known).tableType != "EXTERNAL":
-                raise ValueError(f"{known} exists and owns its data; drop or rename it first")
-            spark.sql(f"DROP TABLE {known}")  # external: the data stays
-        spark.catalog.createTable(name, path=store.path(f"clean/{table}"), source="parquet",
+                spark.sql(f"ALTER TABLE {known} RENAME TO {known}_replaced_{uuid.uuid4().hex[:8]}")
+            else:
+                spark.sql(f"DROP TABLE {known}")  # external: the data stays
+        spark.catalog.createTable(name, path=f"{store.current(f'loaded/{table}')}/rejected=false", source="parquet",
                                   schema=clean_schema(table), description=TABLE_COMMENTS[table])
         names.append(name)
     return names

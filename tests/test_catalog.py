@@ -1,7 +1,5 @@
 import tempfile
 
-import pytest
-
 from ordersight.plans import orchestration as P
 from ordersight.sources.catalog import register_clean_tables
 from ordersight.sources.store import Store
@@ -52,9 +50,11 @@ def test_catalogue_lists_the_columns_of_named_tables(spark, data_dir):
         assert all(r.table_comment for r in rows)
 
 
-def test_a_table_that_owns_its_data_is_not_replaced(spark):
+def test_a_table_that_owns_its_data_gives_way_but_stays(spark, data_dir):
     store = Store(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    spark.range(3).write.saveAsTable("own_customers")
-    with pytest.raises(ValueError, match="owns its data"):
-        register_clean_tables(spark, store, prefix="own_")
-    assert spark.table("own_customers").count() == 3
+    spark.range(3).write.saveAsTable("own_sellers")
+    counts = dict(P.full_refresh_load(spark, f"{data_dir}/sf0.001", store).collect())
+    register_clean_tables(spark, store, prefix="own_")
+    assert spark.table("own_sellers").count() == counts["sellers"]
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("own_sellers_replaced_")]
+    assert [spark.table(t).count() for t in kept] == [3]

@@ -8,6 +8,7 @@ import pytest
 
 from ordersight import jobs
 from ordersight.plans import orchestration as P
+from ordersight.plans.loading import read_clean
 from ordersight.sources.store import Store
 
 
@@ -19,21 +20,21 @@ def test_strict_refresh_writes_nothing_on_violations(spark, data_dir):
     store = fresh_store(spark)
     with pytest.raises(ValueError):
         P.full_refresh_load(spark, f"{data_dir}/odd", store, strict=True)
-    assert not store.exists("clean/orders")
-    assert store.exists("clean/_validation")
+    assert not store.exists("loaded/orders")
+    assert store.exists("loaded/_validation")
 
 
 def test_refresh_rerun_is_identical(spark, data_dir):
     raw = f"{data_dir}/odd"
     store = fresh_store(spark)
     first = P.full_refresh_load(spark, raw, store).collect()
-    snap = store.read("clean/order_items").collect()
+    snap = read_clean(store, "order_items").collect()
     assert P.full_refresh_load(spark, raw, store).collect() == first
-    again = store.read("clean/order_items")
+    again = read_clean(store, "order_items")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, snap), key=str)
     counts = dict(first)
     for name, n in counts.items():
-        assert store.read(f"clean/{name}").count() == n
+        assert read_clean(store, name).count() == n
 
 
 def test_staged_run_stops_and_resumes(spark, data_dir):

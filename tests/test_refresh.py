@@ -14,19 +14,19 @@ from test_pipeline import fresh_store
 
 
 def test_run_stopped_inside_the_load_loads_again(spark, data_dir, monkeypatch):
-    raw, store, replace = f"{data_dir}/sf0.001", fresh_store(spark), Store.replace
+    raw, store, stage = f"{data_dir}/sf0.001", fresh_store(spark), Store.stage
 
     def failing(self, df, name, *rest, **more):
-        if name == "clean/order_items":
+        if name == "loaded/order_items":
             raise OSError("stopped for the test")
-        return replace(self, df, name, *rest, **more)
+        return stage(self, df, name, *rest, **more)
 
     limits = {"min_orders": 100, "min_delivered": 100}
     with monkeypatch.context() as patched:
-        patched.setattr(Store, "replace", failing)
+        patched.setattr(Store, "stage", failing)
         assert P.staged_run(spark, raw, store, **limits).first().outcome == "failed"
     assert [r.outcome for r in P.staged_run(spark, raw, store, **limits).collect()] == ["done"] * 6
-    assert store.exists("clean/order_reviews") and store.exists("model/roc_curve") and store.exists("model/feature_importance")
+    assert store.exists("loaded/order_reviews") and store.exists("model/roc_curve") and store.exists("model/feature_importance")
     again = P.staged_run(spark, raw, store, **limits).collect()
     assert again[0].outcome == "done"  # a finished run starts anew
 
