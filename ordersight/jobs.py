@@ -20,6 +20,7 @@ from ordersight.plans import extract as X
 from ordersight.plans import model as M
 from ordersight.plans import orchestration as P
 from ordersight.plans import profiling as PR
+from ordersight.plans import purchase_features as PF
 from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
@@ -326,6 +327,12 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.write_model(Store.for_input(spark, raw_dir), model_run(spark, raw_dir, retrain=True))
 
 
+# --- what was known at the moment of purchase
+def purchase_time_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build and store the feature table of purchases (replacing the earlier one); return it as stored."""
+    return PF.store_purchase_features(_market(spark, raw_dir), Store.for_input(spark, raw_dir))
+
+
 # --- exploration of the model's input rows
 def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return EX.class_balance(_model_rows(spark, raw_dir))

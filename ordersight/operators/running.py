@@ -32,3 +32,20 @@ def running_sums(df: DataFrame, range_key: Column, order: Sequence[Column],
     return out.withColumns({
         f"{v}_cum": F.col(f"_{v}_off") + F.sum(v).over(w_in) for v in values
     }).drop(*[f"_{v}_off" for v in values])
+
+
+def sums_before(df: DataFrame, key: str, at: str, values: Sequence[str], span: int) -> DataFrame:
+    """Add ``<v>_before``: the sum of each ``values`` column over rows of the same ``key`` with a smaller ``at``.
+
+    ``at`` is a whole number, such as a time in microseconds. A key's rows are cut into ranges of
+    ``span``, each summed up first, so that a key with very many rows is spread over as many tasks as
+    it has ranges. Rows with an equal ``at`` don't count each other. Rows without key or ``at`` are dropped.
+    """
+    df = df.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_range", F.floor(F.col(at) / span))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(key, "_range").agg(*(F.sum(v).alias(f"_{v}") for v in values)).select(
+        key, "_range", *(F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values))
+    smaller = Window.partitionBy(key, "_range").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    return df.join(offsets, [key, "_range"]).withColumns({
+        f"{v}_before": F.col(f"_{v}") + F.coalesce(F.sum(v).over(smaller), F.lit(0)) for v in values
+    }).drop("_range", *(f"_{v}" for v in values))
