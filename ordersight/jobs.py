@@ -17,6 +17,7 @@ from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
 from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
+from ordersight.plans import late_risk
 from ordersight.plans import model as M
 from ordersight.plans import orchestration as P
 from ordersight.plans import profiling as PR
@@ -25,6 +26,7 @@ from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
 from ordersight.plans.loaders import Marketplace
 from ordersight.plans.loading import list_rejects, load_tables, read_clean
+from ordersight.plans.model_comparison import compare_models
 from ordersight.schemas import LOAD_ORDER
 from ordersight.session import configure
 from ordersight.sources.catalog import list_columns, register_clean_tables
@@ -327,12 +329,22 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.write_model(Store.for_input(spark, raw_dir), model_run(spark, raw_dir, retrain=True))
 
 
+def late_model_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forest and boosted trees, each with and without the review score, on the same test rows."""
+    return compare_models(_model_rows(spark, raw_dir), model_run(spark, raw_dir), Store.for_input(spark, raw_dir))
+
+
 # --- what was known at the moment of purchase
 def purchase_time_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the feature table of purchases (replacing the earlier one); return it as stored."""
     return PF.store_purchase_features(_market(spark, raw_dir), Store.for_input(spark, raw_dir))
 
 
+def open_order_late_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance of late delivery of every order under way, and of the test orders with their outcome."""
+    return late_risk.open_order_late_risk(_market(spark, raw_dir), _model_rows(spark, raw_dir), Store.for_input(spark, raw_dir))
+
+
 # --- exploration of the model's input rows
 def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return EX.class_balance(_model_rows(spark, raw_dir))

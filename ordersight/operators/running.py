@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 
 def running_sums(df: DataFrame, range_key: Column, order: Sequence[Column],
-                 values: Sequence[str]) -> DataFrame:
+                 values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``<v>_cum`` (inclusive running sum of each ``values`` column under
     ``order``) to every row. ``range_key`` must be monotone in ``order``
     (rows of a lower range come first) and have few distinct values; it is
-    added as column ``_range``."""
+    added as column ``_range``. Sums start anew for each of the ``keys``, which must be few."""
     df = df.withColumn("_range", range_key)
-    totals = df.groupBy("_range").agg(*[F.sum(v).alias(f"_{v}_tot") for v in values])
-    w_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", *[
+    totals = df.groupBy(*keys, "_range").agg(*[F.sum(v).alias(f"_{v}_tot") for v in values])
+    w_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", *[
         F.coalesce(F.sum(f"_{v}_tot").over(w_ranges), F.lit(0)).alias(f"_{v}_off")
         for v in values])
-    w_in = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.join(F.broadcast(offsets), "_range")
+    w_in = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.join(F.broadcast(offsets), [*keys, "_range"])
     return out.withColumns({
         f"{v}_cum": F.col(f"_{v}_off") + F.sum(v).over(w_in) for v in values
     }).drop(*[f"_{v}_off" for v in values])

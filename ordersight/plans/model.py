@@ -12,9 +12,15 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +48,8 @@ FOREST_PARAMS = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5,
 # task), which stays safe however many tasks share an executor.
 TRAINING_SETTINGS = dict(cacheNodeIds=True)
 
+BOOSTED_PARAMS = dict(maxIter=30, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=42)
+
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 _PREFIX_SHIFT = 48  # hash prefix of 16 bits: at most 65,536 ranges per class
@@ -58,6 +66,11 @@ def feature_encoding(rows: DataFrame, features=TEXT_FEATURES) -> DataFrame:
     return stacked.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+def bins_for(codes: DataFrame) -> int:
+    """Histogram bins that keep all codes of a feature apart."""
+    return max([32] + [r["count"] for r in codes.groupBy("feature").count().collect()])
+
+
 def encode(rows: DataFrame, codes: DataFrame, features=TEXT_FEATURES) -> DataFrame:
     """Add ``<feature>_code`` for each text feature. The code table has one row
     per distinct value, so it is broadcast after its size is checked."""
@@ -128,8 +141,9 @@ def balanced_class_weights(split: DataFrame) -> DataFrame:
                       (total / (F.lit(2.0) * F.col("rows"))).alias("weight")).orderBy(LABEL)
 
 
-def assemble(rows: DataFrame) -> DataFrame:
-    cols = NUMERIC_FEATURES + [f"{f}_code" for f in TEXT_FEATURES]
+def assemble(rows: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Add the feature vector, leaving out the features named in ``without``."""
+    cols = [f for f in NUMERIC_FEATURES if f not in without] + [f"{f}_code" for f in TEXT_FEATURES if f not in without]
     prepared = rows.withColumns({c: F.col(c).cast("double") for c in cols})
     return VectorAssembler(inputCols=cols, outputCol="features").transform(prepared)
 
@@ -158,45 +172,68 @@ def training_partitions(rows: int) -> int:
     return min(max(rows // ROWS_PER_PARTITION, 16), 20_000)
 
 
-def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int,
-                 params: dict | None = None) -> RandomForestClassificationModel:
+def training_rows(train_rows: DataFrame, weights: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Weighted rows, spread for the many passes that training makes over them.
+
+    MLlib keeps data for every tree beside each row. ``max_rows`` bounds that: of each class at most
+    about half of it is taken, by a hash of the order id, and weighted up to stand for all.
+    """
+    take = weights.select(LABEL, "weight", F.lit(1.0).alias("_share"))
+    if max_rows is not None:
+        share = F.least(F.lit(1.0), F.lit(max_rows / 2) / F.col("rows"))
+        take = weights.select(LABEL, (F.col("weight") / share).alias("weight"), share.alias("_share"))
+    weighted = train_rows.join(F.broadcast(take), LABEL)
+    if max_rows is not None:
+        place = F.pmod(F.xxhash64(F.lit("sample"), "order_id"), F.lit(1 << 30)) / float(1 << 30)
+        weighted = weighted.where(place < F.col("_share"))
+    rows = weights.agg(F.sum("rows")).first()[0]
+    # hash placement and a sort within partitions keep the bootstrap samples, hence the model, repeatable
+    return weighted.drop("_share").repartition(training_partitions(min(rows, max_rows or rows)), "order_id").sortWithinPartitions("order_id")
+
+
+def forest_train(train_rows: DataFrame, weights: DataFrame, max_bins: int, params: dict | None = None,
+                 without: Sequence[str] = (), max_rows: int | None = None) -> RandomForestClassificationModel:
     """Fit the weighted forest. Codes are used as ordered numbers, so ``max_bins``
     must reach the largest code count to keep every category separable."""
-    weighted = train_rows.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
-    # Spread the rows for the many passes training makes; hash placement and a sort within
-    # partitions keep the bootstrap samples, hence the forest, repeatable.
-    partitions = training_partitions(weights.agg(F.sum("rows")).first()[0])
-    weighted = weighted.repartition(partitions, "order_id").sortWithinPartitions("order_id")
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 maxBins=max_bins, **TRAINING_SETTINGS, **(params or FOREST_PARAMS))
-    return rf.fit(assemble(weighted))
+    return rf.fit(assemble(training_rows(train_rows, weights, max_rows), without))
+
 
+def boosted_train(train_rows: DataFrame, weights: DataFrame, max_bins: int, without: Sequence[str] = ()) -> GBTClassificationModel:
+    """Fit gradient-boosted trees to the same weighted rows."""
+    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxBins=max_bins, **TRAINING_SETTINGS, **BOOSTED_PARAMS)
+    return gbt.fit(assemble(training_rows(train_rows, weights), without))
 
-def forest_predict(forest: RandomForestClassificationModel, test_rows: DataFrame) -> DataFrame:
+
+def forest_predict(forest: RandomForestClassificationModel | GBTClassificationModel, test_rows: DataFrame,
+                   without: Sequence[str] = ()) -> DataFrame:
     """(order_id, late, p_late, prediction) with prediction = p_late > 0.5."""
-    scored = forest.transform(assemble(test_rows))
+    scored = forest.transform(assemble(test_rows, without))
     p = vector_to_array("probability")[1]
     return scored.select("order_id", F.col(LABEL).cast("int").alias(LABEL), p.alias("p_late"),
                          (p > 0.5).cast("int").alias("prediction"))
 
 
 def train_and_score(rows: DataFrame, seed: int = SPLIT_SEED, params: dict | None = None,
-                    min_rows: int = MIN_MODEL_ROWS) -> ModelRun:
-    """Encode on all rows, split, weight, train on the training side, score the test side."""
+                    min_rows: int = MIN_MODEL_ROWS, max_rows: int | None = None) -> ModelRun:
+    """Encode on all rows, split, weight, train on the training side, score the test side.
+
+    ``max_rows`` bounds the rows that the forest is trained on (see ``training_rows``); by default it sees all.
+    """
     rows = rows.persist()
     n = rows.count()
     if n < min_rows:
         raise ValueError(f"only {n} model rows; at least {min_rows} are needed")
     codes = feature_encoding(rows).persist()
-    max_bins = max([32] + [r["k"] for r in codes.groupBy("feature")
-                           .agg(F.count(F.lit(1)).alias("k")).collect()])
+    max_bins = bins_for(codes)
     encoded = encode(rows, codes)
     split = stratified_split(rows, seed).persist()
     weights = balanced_class_weights(split).persist()
     sided = encoded.join(split.select("order_id", "side"), "order_id")
     train = sided.filter(F.col("side") == "train")
     test = sided.filter(F.col("side") == "test")
-    forest = forest_train(train, weights, max_bins, params)
+    forest = forest_train(train, weights, max_bins, params, max_rows=max_rows)
     return ModelRun(codes, split, weights, forest, forest_predict(forest, test),
                     [rows, codes, split, weights])
 
@@ -268,22 +305,22 @@ def _with_score_ranges(per: DataFrame, ranges: int = _SCORE_RANGES) -> tuple[Dat
     return out, (F.lit(len(edges)) - F.col("_bucket")).cast("int")
 
 
-def _score_table(pred: DataFrame) -> DataFrame:
+def _score_table(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, highest first, with cumulative positive and
     negative counts at or above it (two-level running sums over score ranges)."""
-    per = pred.groupBy("p_late").agg(F.count_if(F.col(LABEL) == 1).alias("pos"),
+    per = pred.groupBy(*keys, "p_late").agg(F.count_if(F.col(LABEL) == 1).alias("pos"),
                                      F.count_if(F.col(LABEL) == 0).alias("neg"))
     per, rng = _with_score_ranges(per)
-    return running_sums(per, rng, [F.col("p_late").desc()], ["pos", "neg"]).drop("_bucket")
+    return running_sums(per, rng, [F.col("p_late").desc()], ["pos", "neg"], keys).drop("_bucket")
 
 
-def roc_auc(pred: DataFrame) -> DataFrame:
-    """Exact ROC AUC (ties count half); NULL when a class is absent."""
-    t = _score_table(pred)
+def roc_auc(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC (ties count half), for each of the ``keys``; NULL when a class is absent."""
+    t = _score_table(pred, keys)
     # each score group adds neg * (TP above + pos / 2): the trapezoid under the curve
-    agg = t.agg(F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0)).alias("area"),
+    agg = t.groupBy(*keys).agg(F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0)).alias("area"),
                 F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return agg.select(F.try_divide(F.col("area"), F.col("P").cast("double") * F.col("N")).cast("double").alias("auc"))
+    return agg.select(*keys, F.try_divide(F.col("area"), F.col("P").cast("double") * F.col("N")).cast("double").alias("auc"))
 
 
 def roc_curve(pred: DataFrame) -> DataFrame:
@@ -339,6 +376,15 @@ def feature_importance(spark: SparkSession, forest: RandomForestClassificationMo
     return df.withColumn("rank", F.row_number().over(w).cast("int")).orderBy("rank")
 
 
+def late_scores(pred: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Precision, recall and F1 of predicting late, for each of the ``keys``; 0 when undefined."""
+    hit, said, true = (F.count_if(c).cast("double") for c in (
+        (F.col(LABEL) == 1) & (F.col("prediction") == 1), F.col("prediction") == 1, F.col(LABEL) == 1))
+    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return pred.groupBy(*keys).agg(ratio(hit, said).alias("precision_late"), ratio(hit, true).alias("recall_late"),
+                                   ratio(2 * hit, said + true).alias("f1_late"))
+
+
 def metrics_table(spark: SparkSession, pred: DataFrame) -> DataFrame:
     """(metric, value): test sizes from the split, then the learned scores.
 
