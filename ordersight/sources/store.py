@@ -78,6 +78,18 @@ class Store:
             reader = reader.schema(schema)
         return reader.parquet(self.current(name))
 
+    def partitions(self, name: str, column: str) -> dict[str, str]:
+        """The folder to read for each value of a partition column: that of the last version that has the value.
+
+        Writers that replace some partitions at a time write only those to a new version.
+        """
+        found = {}
+        for version in self.versions(name):
+            fs, at = self._hadoop(version)
+            folders = (f.getPath().getName() for f in fs.listStatus(at) if f.isDirectory())
+            found |= {f.removeprefix(f"{column}="): f"{version}/{f}" for f in folders if f.startswith(f"{column}=")}
+        return found
+
     def exists(self, name: str) -> bool:
         """Whether a whole version has been published under a name."""
         return bool(self.versions(name))
