@@ -20,6 +20,7 @@ from ordersight.plans import extract as X
 from ordersight.plans import late_risk
 from ordersight.plans import model as M
 from ordersight.plans import orchestration as P
+from ordersight.plans import order_followup as FU
 from ordersight.plans import profiling as PR
 from ordersight.plans import purchase_features as PF
 from ordersight.plans import quality as Q
@@ -165,6 +166,19 @@ def orders_by_state_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     return RR.orders_by_state_approx(_market(spark, raw_dir))
 
 
+# --- following up on orders
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FU.late_delivery_causes(_market(spark, raw_dir))
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FU.payment_reconciliation(_market(spark, raw_dir))
+
+
+def buyer_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FU.buyer_retention(_market(spark, raw_dir))
+
+
 # --- profiles of the delivered item-by-review rows
 def _extract(spark: SparkSession, raw_dir: str) -> DataFrame:
     return X.delivered_extract(_market(spark, raw_dir))

@@ -9,6 +9,7 @@ from ordersight.plans import documents as DOC
 from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
 from ordersight.plans import loaders as L
+from ordersight.plans import order_followup as FU
 from ordersight.plans import profiling as PR
 from ordersight.plans import quality as Q
 from ordersight.plans import relational_reports as RR
@@ -69,6 +70,9 @@ CASES = [
     (jobs.route_lateness, DR.ROUTE_LATENESS_SQL, True),
     (jobs.data_quality_scorecard, Q.DATA_QUALITY_SCORECARD_SQL, False),
     (jobs.readiness_gates, DOC.READINESS_GATES_SQL, False),
+    (jobs.late_delivery_causes, FU.LATE_DELIVERY_CAUSES_SQL, False),
+    (jobs.payment_reconciliation, FU.PAYMENT_RECONCILIATION_SQL, False),
+    (jobs.buyer_retention, FU.BUYER_RETENTION_SQL, False),
     (jobs.promised_days_histogram, EX.PROMISED_DAYS_HISTOGRAM_SQL, True),
 ]
 
