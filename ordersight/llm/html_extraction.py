@@ -49,21 +49,31 @@ CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt",
 
 
 class Element:
-    """An element of a page: its style path and its children, texts and elements in order."""
+    """An element of a page: its style, a digest of the styles on the way to it, and its children in order.
 
-    __slots__ = ("children", "furniture", "path", "tag")
+    ``hinted`` marks furniture that only a part of a name speaks for.
+    """
+
+    __slots__ = ("children", "furniture", "hinted", "path", "style", "tag")
+
+    def __init__(self, tag: str, style: str, above: str, furniture: bool = False, hinted: bool = False):
+        self.tag, self.style, self.path = tag, style, hashlib.blake2b(f"{above}>{style}".encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+        self.furniture, self.hinted, self.children = furniture or hinted, hinted, []
 
-    def __init__(self, tag: str, path: str, furniture: bool):
-        self.tag, self.path, self.furniture, self.children = tag, path, furniture, []
 
+def _furniture(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element is furniture for sure, and whether a part of a name hints at it.
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    Blogs put such parts into names of all kinds (``category-social``, ``has-sidebar``), so a hint
+    says nothing about an article, nor about an element that turns out to hold one.
+    """
     if tag in FURNITURE or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    for name in " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower().split():
-        if name in WHOLE_NAMES or not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
-            return tag not in ("html", "body", "main")
-    return False
+        return True, False
+    names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower().split()
+    if tag in ("html", "body", "main") or not names:
+        return False, False
+    sure = not FURNITURE_NAMES.isdisjoint(names) or not WHOLE_NAMES.isdisjoint(names)
+    return sure, not sure and tag != "article" and any(not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)) for name in names)
 
 
 class _Page(HTMLParser):
@@ -71,20 +81,23 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("", "", False)
+        self.root = Element("", "", "")
         self.open = [self.root]
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
             del self.open[1:]
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in CLOSED_BY_SIBLING.get(tag, ()):
+        for k in range(len(self.open) - 1, 0, -1) if tag in CLOSED_BY_SIBLING else ():
+            if self.open[k].tag in CLOSED_BY_SIBLING[tag]:
                 del self.open[k:]
             elif self.open[k].tag in CONTAINERS:
                 break
         attributes = dict(attrs)
         style = ".".join([tag, *sorted((attributes.get("class") or "").lower().split())])
-        node = Element(tag, f"{self.open[-1].path}>{style}", _is_furniture(tag, attributes))
+        node = Element(tag, style, self.open[-1].path, *_furniture(tag, attributes))
+        if tag in MAIN_PARTS:
+            for above in self.open:
+                above.furniture, above.hinted = above.furniture and not above.hinted, False
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -142,7 +155,7 @@ def container_looks(page: Element, among: set[str] | None = None) -> dict[str, i
     seen = {}
     for node in _walk(page, MAIN_PARTS):
         if node.tag in CONTAINERS and (among is None or node.path in among):
-            layout = ",".join(c.path.rpartition(">")[2] for c in node.children if isinstance(c, Element))
+            layout = ",".join(c.style for c in node.children if isinstance(c, Element))
             seen.setdefault(node.path, []).extend((layout, text_of(node)))
     return {path: _digest(*parts) for path, parts in seen.items()}
 

@@ -1,5 +1,7 @@
 """Main text of pages made up for the test."""
 
+import time
+
 from ordersight.llm.html_extraction import extract_main_text, html_extraction, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{}</style><script>var a="</p><article>no";</script></head>
@@ -18,6 +20,19 @@ def test_article_without_furniture():
     assert main_text(None) == main_text("") == main_text("<") .replace("<", "") == ""
 
 
+def test_parts_of_names_never_remove_an_article():
+    assert main_text('<article class="post category-social"><p>kept</p></article>') == "kept"
+    for name in ("has-sidebar", "content-sidebar-wrap"):
+        assert main_text(f'<div class="{name}"><div class="ad-slot">no</div><article><p>kept</p></article></div>') == "kept"
+    assert main_text('<article>a</article><div class="comments-area"><article class="comment even">no</article></div>') == "a"
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.process_time()
+    assert main_text("<div><font>" + "<font>" * 20_000 + "deep") == "deep"
+    assert time.process_time() - start < 2
+
+
 def test_template_of_a_site_goes(spark):
     page = lambda i: f"<body><div class=top>Site of the year</div><div class=text><p>Story {i} is about {i * i}</p></div><div class=end>All rights</div>"
     rows = [(i, f"http://site.example/{i}", page(i), "x") for i in range(8)]
