@@ -7,6 +7,7 @@ No row gets lost: raw rows are clean rows plus rejected rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -135,14 +136,21 @@ def load_tables(m: Marketplace, store: Store, tables: list[str], strict: bool =
     The violations found are stored too. With ``strict`` any violation raises an error and nothing
     is published. Returns table_name and row_count of the clean tables.
     """
-    folders, found, counts = [], [], []
-    for table in tables:
+    def load(table: str) -> tuple[str, list, int]:
         folder = stage_table(m, store, table)
         written = read_clean(store, table, folder)
         m.use(table, written)
-        folders.append(folder)
-        found += count_violations(store, table, folder)
-        counts.append((table, written.count()))
+        return folder, count_violations(store, table, folder), written.count()
+
+    folders, found, counts, left = [], [], [], list(tables)
+    with ThreadPoolExecutor(max_workers=len(LOAD_ORDER)) as pool:
+        while left:  # tables that don't wait for each other share the cluster
+            ready = [t for t in left if not {parent for *_, parent in PARENTS.get(t, [])} & set(left)]
+            for table, (folder, violations, rows) in zip(ready, pool.map(load, ready), strict=True):
+                folders.append(folder)
+                found += violations
+                counts.append((table, rows))
+            left = [t for t in left if t not in ready]
     report = m.spark.createDataFrame(found, "check string, table_name string, subject string, violations long").coalesce(1)
     store.replace(report, "loaded/_validation")
     bad = [v for v in found if v[3]]
