@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm import perfect_hash
 from ordersight.llm.tables import small_batches, stored
-from ordersight.llm.words import LONG_GROUP_BYTES, Words, groups, split_words, text_bytes
+from ordersight.llm.words import LONG_GROUP_BYTES, Words, groups, split_words
 
 #: terms of a shard, about
 SHARD_TERMS = 1 << 15
