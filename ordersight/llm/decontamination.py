@@ -26,7 +26,7 @@ from ordersight.llm.words import groups, letter_splitter, split_words, text_byte
 BENCHMARK_BYTES = 16 << 20
 
 _MATCH = [("item_id", pa.string()), ("start", pa.int64()), ("item_start", pa.int64()), ("length", pa.int64())]
-FOUND = "doc_id long, n_words long, matches array<struct<item_id:string,start:long,item_start:long,length:long>>"
+FOUND = "doc_id long, digest long, n_words long, matches array<struct<item_id:string,start:long,item_start:long,length:long>>"
 
 
 class Items(NamedTuple):
@@ -37,9 +37,20 @@ class Items(NamedTuple):
     length: np.ndarray
     item: np.ndarray
     start: np.ndarray
+    opening: np.ndarray  # hash of the first words of each window
     ids: list[str]
 
 
+#: words that a window's opening hash covers, their factors, and bits of the hash
+OPENING, _FACTORS, _BITS = 3, np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64), 22
+
+
+def _opening(windows: np.ndarray) -> np.ndarray:
+    """Hash of the first words of each row of word numbers."""
+    first = windows[:, :OPENING].astype(np.uint64)
+    return ((first * _FACTORS[: first.shape[1]]).sum(axis=1, dtype=np.uint64) >> np.uint64(64 - _BITS)).astype(np.uint32)
+
+
 def read_items(ids: list[str], texts: list[str | None], n: int) -> Items:
     """Windows of n words of each item; an item of fewer words is one window."""
     words = split_words(*text_bytes(pa.array(texts, pa.string())), letter_splitter())
@@ -51,7 +62,7 @@ def read_items(ids: list[str], texts: list[str | None], n: int) -> Items:
     padded = np.append(number + 1, np.zeros(n, np.int64))
     windows = padded[(words.first[item] + start)[:, None] + np.arange(n)]
     windows[np.arange(n) >= length[:, None]] = 0
-    return Items(vocabulary, windows.astype(np.uint32), length, item, start, ids)
+    return Items(vocabulary, windows.astype(np.uint32), length, item, start, _opening(windows), ids)
 
 
 def _sortable(windows: np.ndarray) -> np.ndarray:
@@ -79,11 +90,16 @@ def search(items: Items, word_hashes: np.ndarray, first: np.ndarray) -> tuple[np
     keys = _sortable(suffixes)
     order = np.argsort(keys, kind="stable")
     keys, at = keys[order], at[order]
+    # most windows open with words that never follow each other in this shard, and need no search
+    seen = np.zeros(1 << _BITS, bool)
+    seen[_opening(suffixes)] = True
+    asked = np.flatnonzero(seen[items.opening] | (items.length < OPENING))
+    windows = items.windows[asked]
     # a window's suffixes lie between it and the same window with its last word raised by one
-    above = items.windows.copy()
-    above[np.arange(len(above)), items.length - 1] += 1
-    low, high = np.searchsorted(keys, _sortable(items.windows)), np.searchsorted(keys, _sortable(above))
-    window = np.repeat(np.arange(len(low)), high - low)
+    above = windows.copy()
+    above[np.arange(len(above)), items.length[asked] - 1] += 1
+    low, high = np.searchsorted(keys, _sortable(windows)), np.searchsorted(keys, _sortable(above))
+    window = np.repeat(asked, high - low)
     return at[np.arange(len(window)) - np.repeat(np.cumsum(high - low) - high, high - low)], window
 
 
@@ -100,7 +116,7 @@ def _merged(items: Items, at: np.ndarray, window: np.ndarray, owner: np.ndarray)
 
 
 def _find(docs: DataFrame, items: Items) -> DataFrame:
-    """doc_id, n_words and the longest matches of one block of items, for every document."""
+    """doc_id, digest, n_words and the longest matches of one block of items, for every document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,10 +129,10 @@ def _find(docs: DataFrame, items: Items) -> DataFrame:
                     [pa.array([items.ids[i] for i in item], pa.string()), pa.array(start - words.first[row]),
                      pa.array(item_start), pa.array(length.astype(np.int64))], fields=[pa.field(*x) for x in _MATCH])
                 matches = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32), found)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(words.first).astype(np.int64)), matches],
-                                                 names=["doc_id", "n_words", "matches"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(np.diff(words.first).astype(np.int64)), matches],
+                                                 names=["doc_id", "digest", "n_words", "matches"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, FOUND)
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(find, FOUND)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, block_bytes: int = BENCHMARK_BYTES) -> DataFrame:
@@ -125,7 +141,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10,
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match
     has at least ``n`` words, or all words of a shorter item. Null and empty texts match nothing;
-    items without an id are left out.
+    items without an id are left out. Repeated rows of a document stay, each with its matches.
 
     Returns doc_id, n_words and matches (item_id, start and item_start in words, length). The
     benchmark is searched in blocks of about ``block_bytes``.
@@ -139,11 +155,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10,
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct().collect()
         parts.append(_find(docs, read_items([r.item_id for r in rows], [r.text for r in rows], n)))
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("digest")
     every = parts[0]
     for part in parts[1:]:
         every = every.union(part)
-    return every.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    # every row of a document comes once from each block; rows with the same text have the same matches
+    rows = (F.count("*") / blocks).cast("int")
+    return (every.groupBy("doc_id", "digest", "n_words").agg(F.flatten(F.collect_set("matches")).alias("matches"), rows.alias("rows"))
+            .select("doc_id", "n_words", "matches", F.explode(F.array_repeat(F.lit(0), F.col("rows")))).drop("col"))
 
 
 def judge_contamination(found: DataFrame) -> DataFrame:

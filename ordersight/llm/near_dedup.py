@@ -6,18 +6,20 @@ coordinate-value pairs:
 
 - Equal sets are first reduced to one representative.
 - Values that one document alone has cannot collide and fill its prefix for free. The rest of
-  the prefix takes its rarest shared values; pairs that agree in at least ``MATCHES``
-  coordinates meet in it, so the long lists of common values are skipped.
+  the prefix takes its rarest shared values; pairs that agree in enough coordinates
+  (``least_matches``) meet in it, so the long lists of common values are skipped.
 - Documents that meet in a short list form pairs. Agreements are counted over whole signatures,
-  pairs below ``MATCHES`` go, and the rest is confirmed on full shingle sets.
+  pairs with too few go, and the rest is confirmed on full shingle sets.
 - Long lists hold large groups of near copies. They are compared in blocks on full sets, and
   only the smallest reachable member of each document leaves a block, never all pairs.
 
-A link of similarity 0.85 agrees in fewer than 16 of 32 coordinates with a chance of 6e-7.
+A link of similarity 0.85 agrees in fewer than 16 of 32 coordinates with a chance of 6e-7. At
+other similarities the number of coordinates is chosen so that the chance stays below 1e-6.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +33,8 @@ from ordersight.llm.words import groups, lower_white_space_splitter, mix, split_
 
 SHINGLE = 5
 COORDINATES = 32
-MATCHES = 16
+#: chance of losing a link that is just similar enough
+MISSED = 1e-6
 #: documents of a posting list that are paired directly; longer lists are compared in blocks
 SHORT_LIST = 64
 #: documents and shingles of a block, about
@@ -40,6 +43,16 @@ BLOCK, BLOCK_SHINGLES = 1024, 2 << 20
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates that documents of this similarity share, but for a chance of ``MISSED``."""
+    p, missed = percent / 100, 0.0
+    for k in range(COORDINATES + 1):
+        missed += math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+        if missed > MISSED:
+            return max(k, 1)
+    return COORDINATES
+
+
 def _shingle_sets(raw, offsets) -> Iterator[np.ndarray]:
     """Distinct shingle hashes of each text, sorted; a text of fewer words is one shingle."""
     words = split_words(raw, offsets, lower_white_space_splitter())
@@ -94,7 +107,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
 
 
-def prefix_postings(representatives: DataFrame) -> DataFrame:
+def prefix_postings(representatives: DataFrame, matches: int) -> DataFrame:
     """Postings (value, docs, shingles, doc_id, n) under the rarest shared values of each signature.
 
     ``docs`` counts the documents with that value, ``shingles`` the sizes of their sets. A document with many values of its own has
@@ -104,23 +117,23 @@ def prefix_postings(representatives: DataFrame) -> DataFrame:
     shared = posted.groupBy("value").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles")).where("docs > 1")
     own = posted.join(shared, "value").groupBy("doc_id", "n").agg(
         F.sort_array(F.collect_list(F.struct("docs", "value", "shingles"))).alias("shared"))
-    room = F.size("shared") - F.lit(MATCHES - 1)  # prefix of COORDINATES - MATCHES + 1, less the unshared values
+    room = F.size("shared") - F.lit(matches - 1)  # prefix of COORDINATES - matches + 1, less the unshared values
     return (own.where(room > 0).select("doc_id", "n", F.explode(F.slice("shared", F.lit(1), room)).alias("s"))
             .select("s.value", "s.docs", "s.shingles", "doc_id", "n"))
 
 
-def candidate_pairs(postings: DataFrame, representatives: DataFrame) -> DataFrame:
+def candidate_pairs(postings: DataFrame, representatives: DataFrame, matches: int, percent: int) -> DataFrame:
     """Pairs (a < b) that meet in a short list, have like sizes and agree in enough coordinates."""
     lists = (postings.groupBy("value").agg(F.sort_array(F.collect_list(F.struct("doc_id", "n"))).alias("members"))
              .where("size(members) > 1").select("members").distinct())
     pairs = (lists.select("members", F.posexplode("members").alias("i", "x"))
              .select("x", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("y"))
-             .where("100 * least(x.n, y.n) >= 85 * greatest(x.n, y.n)")
+             .where(F.expr(f"100 * least(x.n, y.n) >= {int(percent)} * greatest(x.n, y.n)"))
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     signed = representatives.select("doc_id", "signature")
     agree = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
     return (pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
-            .where(agree >= MATCHES).select("a", "b"))
+            .where(agree >= matches).select("a", "b"))
 
 
 def _similar(common, size_a, size_b, percent: int):
@@ -201,8 +214,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = sketch.join(same, ["set_a", "set_b", "n"], "left")
     representatives = members.where("doc_id = first").select("doc_id", "n", "signature").dropDuplicates(["doc_id"])
 
-    postings = stored(prefix_postings(representatives))
-    pairs = stored(candidate_pairs(postings.where(F.col("docs") <= SHORT_LIST), representatives))
+    matches = least_matches(percent)
+    postings = stored(prefix_postings(representatives, matches))
+    pairs = stored(candidate_pairs(postings.where(F.col("docs") <= SHORT_LIST), representatives, matches, percent))
     long_lists = postings.where(F.col("docs") > SHORT_LIST)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long_lists.select("doc_id"))
     sets = stored(shingle_sets(with_ids(docs, wanted)).dropDuplicates(["doc_id"]))

@@ -3,7 +3,8 @@
 Every document is checked against simple rules. Failures are summed by host, and each host's
 failure rate is shrunk towards the usual rate with a beta prior fitted to all hosts, so that a
 host with two good pages isn't trusted like one with two thousand. On a host whose shrunk rate
-is low, a lone failure is taken for a quirk of good text; elsewhere documents must pass all rules.
+is well below the usual one, a lone failure is taken for a quirk of good text; elsewhere documents
+must pass all rules.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.statistics import text_statistics
 from ordersight.llm.tables import documents, stored
 
-#: share of failing documents below which a host is trusted
-TRUSTED = 0.02
+#: a host is trusted if its failure rate is below this part of the usual rate
+TRUSTED = 0.5
 
 
 def base_failed() -> Column:
@@ -36,12 +37,13 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
-def host_verdicts(checked: DataFrame, threshold: float = TRUSTED) -> DataFrame:
+def host_verdicts(checked: DataFrame, below: float = TRUSTED) -> DataFrame:
     """Per host: documents, failures, shrunk failure rate and whether it is trusted.
 
     ``checked`` has host and failed (boolean). The prior's mean is the overall failure rate; its
     weight comes from how much rates differ between hosts of at least two documents, beyond
-    what chance explains (at least one document's worth, at most a thousand).
+    what chance explains (at least one document's worth, at most a thousand). A host is trusted if
+    its shrunk rate is less than ``below`` times the overall one.
     """
     hosts = checked.groupBy("host").agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures"))
     rate = F.col("failures") / F.col("docs")
@@ -53,10 +55,10 @@ def host_verdicts(checked: DataFrame, threshold: float = TRUSTED) -> DataFrame:
     between = max((total.spread or 0) - noise * (total.chance or 0), noise / 1001)
     weight = max(1.0, noise / between - 1)
     shrunk = (F.col("failures") + mean * weight) / (F.col("docs") + weight)
-    return hosts.select("host", "docs", "failures", shrunk.alias("rate"), (shrunk < threshold).alias("trusted"))
+    return hosts.select("host", "docs", "failures", shrunk.alias("rate"), (shrunk < below * mean).alias("trusted"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", threshold: float = TRUSTED) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", below: float = TRUSTED) -> DataFrame:
     """Counts and verdict of every document.
 
     ``docs`` has doc_id, text and the column named by ``host``; a null host is a host of its own.
@@ -69,7 +71,7 @@ def judge_documents(docs: DataFrame, host: str = "source", threshold: float = TR
     docs = documents(docs, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     names = F.filter(F.array(*(F.when(bad, name) for name, bad in rule_failures().items())), lambda x: x.isNotNull())
     counted = stored(text_statistics(docs, "host").withColumns({"base_failed": base_failed(), "failed_rules": names}))
-    verdicts = host_verdicts(counted.select("host", (F.col("base_failed") | (F.size("failed_rules") > 0)).alias("failed")), threshold)
+    verdicts = host_verdicts(counted.select("host", (F.col("base_failed") | (F.size("failed_rules") > 0)).alias("failed")), below)
     allowed = F.when(F.col("trusted"), 1).otherwise(0)
     return (counted.join(verdicts.select("host", F.col("rate").alias("host_rate"), "trusted"), "host")
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") <= allowed)).drop("trusted"))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordersight.llm.boosted_trees import fit, predict
@@ -42,11 +43,33 @@ def test_counts(spark, data_dir, make, documents):
 
 def test_rates_of_small_hosts_shrink(spark):
     rows = [("large", i < 5) for i in range(1000)] + [("new", False)] + [(f"h{k}", i < 4) for k in range(20) for i in range(10)]
-    found = {r.host: r for r in host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), threshold=0.02).collect()}
+    found = {r.host: r for r in host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
     assert found["large"].trusted and not found["new"].trusted and 0.02 < found["new"].rate < 0.2
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_good_host_excuses_a_lone_failure(spark):
+    """Verdicts of hosts and documents against plain Python; texts and hosts are made up for the test."""
+    good = " ".join(f"word{i}" for i in range(60)) + "."
+    odd, bad = good + " #" * 40, "short"
+    texts = {"careful": [good] * 199 + [odd], "usual": [good] * 70 + [odd] * 30, "poor": [good] * 20 + [odd] * 60 + [bad] * 20, None: [good, odd]}
+    rows = [(i, t, h) for i, (h, t) in enumerate((h, t) for h, ts in texts.items() for t in ts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    share = {h: (sum(t != good for t in ts), len(ts)) for h, ts in texts.items()}
+    usual = (sum(f for f, _ in share.values()) + 1) / (sum(n for _, n in share.values()) + 2)
+    rates = [f / n for f, n in share.values()]
+    spread = sum((r - sum(rates) / 4) ** 2 for r in rates) / 4
+    noise = usual * (1 - usual)
+    weight = max(1.0, noise / max(spread - noise * sum(1 / n for _, n in share.values()) / 4, noise / 1001) - 1)
+    rate = {h: (f + usual * weight) / (n + weight) for h, (f, n) in share.items()}
+    found = {r.doc_id: r for r in judge_documents(docs).collect()}
+    for i, text, host in rows:
+        assert found[i].host_rate == pytest.approx(rate[host])
+        assert found[i].kept == (text == good or text == odd and rate[host] < usual / 2)
+    assert [h for h in texts if rate[h] < usual / 2] == ["careful"] and found[199].kept
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

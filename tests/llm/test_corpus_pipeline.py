@@ -1,6 +1,6 @@
 """Each stage of the corpus pipeline on its own input, and the whole run."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, redact_personal_data, run
 
 
 def test_stages_and_run(spark, data_dir):
@@ -18,5 +18,14 @@ def test_stages_and_run(spark, data_dir):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in left.select("doc_id").collect()}
 
 
+def test_redaction_leaves_other_columns_alone(spark, data_dir):
+    """Columns named like those that the search adds; the addresses are made up for the test."""
+    docs = spark.createDataFrame([(1, "write to a.b@made-up.example", "x", 3, "y"), (2, None, None, None, None)],
+                                 "doc_id long, text string, spans string, proposed int, `row` string")
+    out = redact_personal_data(spark, docs, data_dir)
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect())) == [(1, "write to <EMAIL>", "x", 3, "y"), (2, None, None, None, None)]
+
+
 def test_odd_rows(spark, data_dir):
     assert run(spark, f"{data_dir}/odd").count() > 0

@@ -62,6 +62,16 @@ def test_blocks_of_the_benchmark_give_the_same(spark, make):
     assert table(find_benchmark_passages(make(texts), bench, block_bytes=300)) == brute(texts, items)
 
 
+def test_repeated_rows_stay_at_every_block_size(spark):
+    """Rows made up for the test: three equal rows, and another text under the same id."""
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text)] * 3 + [(1, "w " * 30), (2, None), (2, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(k, k + 12))) for k in range(15)], "item_id int, text string")
+    one, many = (sorted((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in judge_contamination(
+        find_benchmark_passages(docs, bench, block_bytes=size)).collect()) for size in (1 << 20, 100))
+    assert one == many and [r[:3] for r in one] == [(1, 30, 0), *[(1, 30, 26)] * 3, (2, 0, 0), (2, 0, 0)]
+
+
 def test_documents(spark, data_dir):
     read = lambda t: spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").collect()
     got = {r.doc_id: tuple(r)[1:] for r in benchmark_decontamination(spark, f"{data_dir}/sf0.001").collect()}

@@ -4,7 +4,9 @@ import hashlib
 import itertools
 import random
 
-from ordersight.llm.near_dedup import near_duplicate_groups
+import pytest
+
+from ordersight.llm.near_dedup import least_matches, near_duplicate_groups
 from ordersight.llm.substring_dedup import remove_repeats, substring_dedup
 
 
@@ -15,11 +17,11 @@ def shingles(text):
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
 
 
-def brute_groups(texts):
+def brute_groups(texts, percent=85):
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {i: i for i in texts}
     links = [(a, b) for a, b in itertools.combinations(sorted(sets), 2)
-             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     changed = True
     while changed:
         changed = False
@@ -58,6 +60,15 @@ def test_groups_equal_brute_force(make):
     assert got == brute_groups(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 95])
+def test_groups_at_other_similarities(make, percent):
+    """Sets whose sizes differ by up to a fifth, made up for the test."""
+    texts = {100 * k + i: " ".join(f"{k}w{j}" for j in range(104 - i)) for k in range(6) for i in (0, 4 * k, 17)}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(make(texts), percent).collect()}
+    assert got == brute_groups(texts, percent)
+    assert least_matches(80) < least_matches(85) == 16 < least_matches(95)
+
+
 def test_groups_of_documents(documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents).collect()}
