@@ -39,10 +39,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind, and n_chars to match."""
-    found = find_personal_data(docs, fit_scorer(docs)).withColumn("text", redacted(F.col("text"), F.col("spans")))
-    changed = F.when(F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(docs.columns)
+    """All documents, with personal data in their texts replaced by its kind.
+
+    A column n_chars, if there is one, is brought in line; all other columns stay as they are.
+    """
+    row = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))  # no column's name can clash
+    found = find_personal_data(row, fit_scorer(docs)).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    return found.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
