@@ -17,7 +17,7 @@ from ordersight.plans import document_reports as DR
 from ordersight.plans import documents as DOC
 from ordersight.plans import exploration as EX
 from ordersight.plans import extract as X
-from ordersight.plans import late_risk
+from ordersight.plans import late_model_trials, late_risk
 from ordersight.plans import model as M
 from ordersight.plans import orchestration as P
 from ordersight.plans import order_followup as FU
@@ -359,6 +359,22 @@ def open_order_late_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return late_risk.open_order_late_risk(_market(spark, raw_dir), _model_rows(spark, raw_dir), Store.for_input(spark, raw_dir))
 
 
+def monthly_retraining_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well a model retrained every month would have foreseen that month's late orders."""
+    m, store = _market(spark, raw_dir), Store.for_input(spark, raw_dir)
+    times = m.clean("orders").select("order_id", "purchase_timestamp", "customer_delivery_timestamp")
+    orders = _model_rows(spark, raw_dir).select("order_id", M.LABEL).join(times, "order_id")
+    rows = late_risk.known_at_purchase(m, PF.store_purchase_features(m, store))
+    return late_model_trials.monthly_retraining_backtest(rows, orders, store)
+
+
+def regional_late_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A late-delivery model of each customer state against one shared by all."""
+    m, store = _market(spark, raw_dir), Store.for_input(spark, raw_dir)
+    rows = late_risk.known_at_purchase(m, PF.store_purchase_features(m, store))
+    return late_model_trials.regional_late_models(rows, M.stratified_split(_model_rows(spark, raw_dir)), store)
+
+
 # --- exploration of the model's input rows
 def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return EX.class_balance(_model_rows(spark, raw_dir))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from ordersight.plans.documents import first_item_per_order
 from ordersight.plans.extract import payment_rollup, product_volume
 from ordersight.plans.loaders import Marketplace
 from ordersight.plans.purchase_features import store_purchase_features
+from ordersight.session import ensure_checkpoint_dir
 from ordersight.sources.store import Store
 
 #: no order of these states is under way
@@ -50,31 +53,43 @@ def late_rates(train: DataFrame, usual: float) -> DataFrame:
         ((F.sum(M.LABEL) + usual * PRIOR_ORDERS) / (F.count("*") + PRIOR_ORDERS)).alias("code")))
 
 
-def late_risk(rows: DataFrame, split: DataFrame) -> DataFrame:
-    """order_id, late and p_late for the test side of ``split`` and, with late NULL, for every order under way.
+def trained_scores(train: DataFrame, asked: DataFrame, classifier: GBTClassifier | RandomForestClassifier, keep: Sequence[str] = ()) -> DataFrame:
+    """order_id, late, the columns ``keep`` and p_late of the orders ``asked``, by a classifier fitted on ``train``.
 
-    ``rows`` comes from ``known_at_purchase``. Everything is fitted on the training side alone. Values that it
-    lacks count like the usual order, and missing numbers as a value of their own. If it lacks a
-    class, every order gets the share of late ones.
+    Both have the features of ``known_at_purchase`` and late; the classifier reads the column vector.
+    Everything is fitted on ``train`` alone. Values that it lacks count like the usual order, and
+    missing numbers as a value of their own. If it lacks a class, every order gets the share of late ones.
     """
-    train = rows.join(split.where("side = 'train'").select("order_id", M.LABEL), "order_id")
     late, n = train.agg(F.coalesce(F.sum(M.LABEL), F.lit(0)), F.count("*")).first()
     usual = (late + 1) / (n + 2)
-    tested = split.where("side = 'test'").select("order_id", M.LABEL)
-    asked = rows.join(tested, "order_id").unionByName(rows.where("under_way").withColumn(M.LABEL, F.lit(None).cast("int")))
     if not 0 < late < n:
-        return asked.select("order_id", M.LABEL, F.lit(float(usual)).alias("p_late"))
-    rates = late_rates(train, usual)
+        return asked.select("order_id", M.LABEL, *keep, F.lit(float(usual)).alias("p_late"))
+    ensure_checkpoint_dir(train.sparkSession)
+    rates = late_rates(train, usual).checkpoint()  # ten joins read it
     columns = [*NUMBERS, *(f"{f}_code" for f in TEXTS)]
 
-    def vectors(df: DataFrame) -> DataFrame:
+    def vectors(df: DataFrame, *more: str) -> DataFrame:
         coded = M.encode(df, rates, TEXTS).withColumns(
             {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(-1.0)) for c in NUMBERS} | {f"{f}_code": F.coalesce(f"{f}_code", F.lit(usual)) for f in TEXTS})
-        return VectorAssembler(inputCols=columns, outputCol="vector").transform(coded).select("order_id", M.LABEL, "vector")
+        return VectorAssembler(inputCols=columns, outputCol="vector").transform(coded).select("order_id", M.LABEL, *more, "vector")
+
+    spread = vectors(train).repartition(M.training_partitions(n), "order_id").sortWithinPartitions("order_id").persist()
+    try:
+        fitted = classifier.fit(spread)
+    finally:
+        spread.unpersist()
+    return fitted.transform(vectors(asked, *keep)).select(
+        "order_id", M.LABEL, *keep, vector_to_array("probability")[1].alias("p_late"))
+
 
-    spread = vectors(train).repartition(M.training_partitions(n), "order_id").sortWithinPartitions("order_id")
-    trees = GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES).fit(spread)
-    return trees.transform(vectors(asked)).select("order_id", M.LABEL, vector_to_array("probability")[1].alias("p_late"))
+def late_risk(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """order_id, late and p_late for the test side of ``split`` and, with late NULL, for every order under way.
+
+    ``rows`` comes from ``known_at_purchase``; boosted trees learn from the training side alone.
+    """
+    known = lambda side: rows.join(split.where(F.col("side") == side).select("order_id", M.LABEL), "order_id")
+    asked = known("test").unionByName(rows.where("under_way").withColumn(M.LABEL, F.lit(None).cast("int")))
+    return trained_scores(known("train"), asked, GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES))
 
 
 def open_order_late_risk(m: Marketplace, model_rows: DataFrame, store: Store) -> DataFrame:
