@@ -6,19 +6,19 @@ it hasn't seen. Trials run a few at a time; their scores are stored and evaluate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.operators.forest import fit_forest
 from ordersight.plans import model as M
 from ordersight.plans.late_risk import trained_scores
 from ordersight.sources.store import Store
 
-FOREST = dict(numTrees=30, maxDepth=4, minInstancesPerNode=20, seed=42)
+FOREST = dict(trees=30, depth=4, least=20, tried=5, seed=42)
 #: trials that share the cluster at a time
 SIDE_BY_SIDE = 8
 
@@ -30,12 +30,17 @@ class Trial(NamedTuple):
     asked: DataFrame
 
 
+def _forest(rows: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Fit a forest; returns what adds p_late to rows with the same columns."""
+    chance = fit_forest(rows, columns, M.LABEL, "order_id", **FOREST).chance()
+    return lambda asked: asked.withColumn("p_late", chance)
+
+
 def run_trials(trials: Sequence[Trial], store: Store, name: str) -> dict[str, float | None]:
     """Area under the ROC curve of each value of ``trial``; the scores are stored below ``name``."""
 
     def run(k: int) -> str:
-        forest = RandomForestClassifier(featuresCol="vector", labelCol=M.LABEL, **FOREST)
-        folder = store.stage(trained_scores(*trials[k], forest, keep=["trial"]), f"{name}/{k:05d}")
+        folder = store.stage(trained_scores(*trials[k], _forest, keep=["trial"]), f"{name}/{k:05d}")
         store.publish(folder)
         return folder
 

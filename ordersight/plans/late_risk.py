@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -53,10 +53,24 @@ def late_rates(train: DataFrame, usual: float) -> DataFrame:
         ((F.sum(M.LABEL) + usual * PRIOR_ORDERS) / (F.count("*") + PRIOR_ORDERS)).alias("code")))
 
 
-def trained_scores(train: DataFrame, asked: DataFrame, classifier: GBTClassifier | RandomForestClassifier, keep: Sequence[str] = ()) -> DataFrame:
-    """order_id, late, the columns ``keep`` and p_late of the orders ``asked``, by a classifier fitted on ``train``.
+def boosted_trees(rows: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Fit boosted trees; returns what adds p_late to rows with the same columns."""
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="vector")
+    trees = GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES)
+    spread = vectors.transform(rows).select("order_id", M.LABEL, "vector").repartition(
+        M.training_partitions(rows.count()), "order_id").sortWithinPartitions("order_id").persist()
+    try:
+        fitted = trees.fit(spread)
+    finally:
+        spread.unpersist()
+    return lambda asked: fitted.transform(vectors.transform(asked)).withColumn("p_late", vector_to_array("probability")[1])
+
 
-    Both have the features of ``known_at_purchase`` and late; the classifier reads the column vector.
+def trained_scores(train: DataFrame, asked: DataFrame, learn: Callable[[DataFrame, Sequence[str]], Callable[[DataFrame], DataFrame]],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """order_id, late, the columns ``keep`` and p_late of the orders ``asked``, by a model fitted on ``train``.
+
+    Both have the features of ``known_at_purchase`` and late; ``learn`` fits the model, as ``boosted_trees`` does.
     Everything is fitted on ``train`` alone. Values that it lacks count like the usual order, and
     missing numbers as a value of their own. If it lacks a class, every order gets the share of late ones.
     """
@@ -68,18 +82,12 @@ def trained_scores(train: DataFrame, asked: DataFrame, classifier: GBTClassifier
     rates = late_rates(train, usual).checkpoint()  # ten joins read it
     columns = [*NUMBERS, *(f"{f}_code" for f in TEXTS)]
 
-    def vectors(df: DataFrame, *more: str) -> DataFrame:
-        coded = M.encode(df, rates, TEXTS).withColumns(
-            {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(-1.0)) for c in NUMBERS} | {f"{f}_code": F.coalesce(f"{f}_code", F.lit(usual)) for f in TEXTS})
-        return VectorAssembler(inputCols=columns, outputCol="vector").transform(coded).select("order_id", M.LABEL, *more, "vector")
+    def coded(df: DataFrame, *more: str) -> DataFrame:
+        return M.encode(df, rates, TEXTS).withColumns(
+            {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(-1.0)) for c in NUMBERS} | {f"{f}_code": F.coalesce(f"{f}_code", F.lit(usual)) for f in TEXTS}
+        ).select("order_id", M.LABEL, *more, *columns)
 
-    spread = vectors(train).repartition(M.training_partitions(n), "order_id").sortWithinPartitions("order_id").persist()
-    try:
-        fitted = classifier.fit(spread)
-    finally:
-        spread.unpersist()
-    return fitted.transform(vectors(asked, *keep)).select(
-        "order_id", M.LABEL, *keep, vector_to_array("probability")[1].alias("p_late"))
+    return learn(coded(train), columns)(coded(asked, *keep)).select("order_id", M.LABEL, *keep, "p_late")
 
 
 def late_risk(rows: DataFrame, split: DataFrame) -> DataFrame:
@@ -89,7 +97,7 @@ def late_risk(rows: DataFrame, split: DataFrame) -> DataFrame:
     """
     known = lambda side: rows.join(split.where(F.col("side") == side).select("order_id", M.LABEL), "order_id")
     asked = known("test").unionByName(rows.where("under_way").withColumn(M.LABEL, F.lit(None).cast("int")))
-    return trained_scores(known("train"), asked, GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES))
+    return trained_scores(known("train"), asked, boosted_trees)
 
 
 def open_order_late_risk(m: Marketplace, model_rows: DataFrame, store: Store) -> DataFrame:
