@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from ordersight.functions.numbers import nan_to_null
 from ordersight.functions.text import normalize_category
 from ordersight.plans import model as M
-from ordersight.plans.documents import first_item_per_order
 from ordersight.plans.extract import payment_rollup, product_volume
 from ordersight.plans.loaders import Marketplace
-from ordersight.plans.purchase_features import store_purchase_features
+from ordersight.plans.purchase_features import HISTORY, store_purchase_features
 from ordersight.session import ensure_checkpoint_dir
 from ordersight.sources.store import Store
 
@@ -30,17 +29,17 @@ PRIOR_ORDERS = 50
 TREES = dict(maxIter=40, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, subsamplingRate=0.7, seed=42)
 
 
-def known_at_purchase(m: Marketplace, features: DataFrame) -> DataFrame:
+def known_at_purchase(m: Marketplace, store: Store) -> DataFrame:
     """A row of features for every clean order with an item, and whether it is still under way.
 
-    ``features`` is the feature table of purchases. Values may be NULL.
+    Builds and stores the feature table of purchases first. Values may be NULL.
     """
-    items = m.clean("order_items").groupBy("order_id").agg(F.count("*").alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    features = store_purchase_features(m, store)
     products = m.catalogue("products").select("product_id", normalize_category("category_name").alias("category"), "weight_g", product_volume().alias("volume_cm3"))
     under_way = F.col("customer_delivery_timestamp").isNull() & F.col("order_status").isNotNull() & ~F.col("order_status").isin(*CLOSED)
-    orders = (m.clean("orders").select("order_id", "customer_id", F.coalesce(under_way, F.lit(False)).alias("under_way"))
-              .join(m.clean("customers").select("customer_id", F.col("state").alias("customer_state")), "customer_id"))
-    return (orders.join(first_item_per_order(m), "order_id").join(items, "order_id").join(features.drop("seller_id"), "order_id", "left")
+    orders = store.read(HISTORY).where("seller_id is not null").select(
+        "order_id", F.coalesce(under_way, F.lit(False)).alias("under_way"), "customer_state", "product_id", "seller_id", "items", "price", "freight")
+    return (orders.join(features.drop("seller_id"), "order_id", "left")
             .join(payment_rollup(m.raw("order_payments", with_order=False)), "order_id", "left").join(products, "product_id")
             .join(m.catalogue("sellers").select("seller_id", F.col("state").alias("seller_state")), "seller_id")
             .withColumn("route", F.concat_ws(">", "seller_state", "customer_state")).select("order_id", "under_way", *TEXTS, *NUMBERS))
@@ -82,17 +81,25 @@ def trained_scores(train: DataFrame, asked: DataFrame, classifier: GBTClassifier
         "order_id", M.LABEL, *keep, vector_to_array("probability")[1].alias("p_late"))
 
 
-def late_risk(rows: DataFrame, split: DataFrame) -> DataFrame:
-    """order_id, late and p_late for the test side of ``split`` and, with late NULL, for every order under way.
+def with_sides(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """``rows`` with late and side, which are NULL for orders that ``split`` lacks."""
+    return rows.join(split.select("order_id", M.LABEL, "side"), "order_id", "left")
 
-    ``rows`` comes from ``known_at_purchase``; boosted trees learn from the training side alone.
+
+def late_risk(rows: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """order_id, late and p_late for the test side and, with late NULL, for every order under way.
+
+    ``rows`` come from ``known_at_purchase``, with their sides or with the ``split`` that tells them. They are read several
+    times, so store large ones with their sides. Boosted trees learn from the training side alone.
     """
-    known = lambda side: rows.join(split.where(F.col("side") == side).select("order_id", M.LABEL), "order_id")
-    asked = known("test").unionByName(rows.where("under_way").withColumn(M.LABEL, F.lit(None).cast("int")))
-    return trained_scores(known("train"), asked, GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES))
+    if split is not None:
+        rows = with_sides(rows, split)
+    asked = rows.where("side = 'test'").unionByName(rows.where("under_way").withColumn(M.LABEL, F.lit(None).cast("int")))
+    return trained_scores(rows.where("side = 'train'"), asked, GBTClassifier(featuresCol="vector", labelCol=M.LABEL, **M.TRAINING_SETTINGS, **TREES))
 
 
 def open_order_late_risk(m: Marketplace, model_rows: DataFrame, store: Store) -> DataFrame:
     """Score the orders under way of a marketplace; ``model_rows`` are those of its delivered orders. Features and scores are stored."""
-    rows = store.replace(known_at_purchase(m, store_purchase_features(m, store)), "late_risk/features")
-    return store.replace(late_risk(rows, store.replace(M.stratified_split(model_rows), "split/rows")), "late_risk/scores")
+    split = store.replace(M.stratified_split(model_rows), "split/rows")
+    rows = store.replace(with_sides(known_at_purchase(m, store), split), "late_risk/features")
+    return store.replace(late_risk(rows), "late_risk/scores")

@@ -16,16 +16,19 @@ from ordersight.plans.loaders import CLEAN_TABLES_SQL, Marketplace
 from ordersight.sources.store import Store
 
 FEATURES = "features/purchase"
+HISTORY = "features/history"
 _DAY = 86_400_000_000
 
 
 def order_history(m: Marketplace) -> DataFrame:
-    """Every clean order with its buyer, the seller of its first item if it has items, and its times in microseconds."""
+    """Every clean order with its buyer, its times in microseconds and, if it has items, the first one's product and seller and what all cost."""
     micros = lambda c: elapsed_micros(F.lit("1970-01-01").cast("timestamp_ntz"), c)
     late = late_flag("customer_delivery_timestamp", "estimated_delivery_date")
-    orders = m.clean("orders").join(m.clean("customers").select("customer_id", "customer_unique_id"), "customer_id")
-    return orders.join(first_item_per_order(m).select("order_id", "seller_id"), "order_id", "left").select(
-        "order_id", "customer_unique_id", "seller_id", "purchase_timestamp",
+    orders = m.clean("orders").join(m.clean("customers").select("customer_id", "customer_unique_id", F.col("state").alias("customer_state")), "customer_id")
+    items = first_item_per_order(m, items=F.count("*"), price=F.sum("price"), freight=F.sum("freight_value"))
+    return orders.join(items, "order_id", "left").select(
+        "order_id", "customer_unique_id", "customer_state", "order_status", "product_id", "seller_id", "items", "price", "freight",
+        "purchase_timestamp", "customer_delivery_timestamp",
         elapsed_days("purchase_timestamp", "estimated_delivery_date").alias("promised_days"), micros("purchase_timestamp").alias("purchased"),
         F.when(F.col("order_status") == "delivered", micros("customer_delivery_timestamp")).alias("delivered"), late.alias("late"))
 
@@ -57,7 +60,7 @@ def purchase_features(history: DataFrame) -> DataFrame:
 
 def store_purchase_features(m: Marketplace, store: Store) -> DataFrame:
     """Build the feature table, replace the stored one and return it as stored."""
-    history = store.replace(order_history(m), "features/history")
+    history = store.replace(order_history(m), HISTORY)
     return store.replace(purchase_features(history), FEATURES)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordersight import jobs
 from ordersight.plans import late_risk
 from ordersight.plans import model as M
-from ordersight.plans.loaders import CLEAN_TABLES_SQL
+from ordersight.plans.loaders import CLEAN_TABLES_SQL, Marketplace
 from ordersight.sources.store import Store
 from reference_sql import duck
 
@@ -28,6 +28,14 @@ def test_risk_never_uses_what_comes_after_the_purchase():
     assert not later & {*late_risk.TEXTS, *late_risk.NUMBERS}
 
 
+def test_features_take_orders_and_items_from_the_stored_history(spark, data_dir):
+    """Cleaning and joining them once more would shuffle every order again."""
+    raw = f"{data_dir}/sf0.001"
+    rows = late_risk.known_at_purchase(Marketplace(spark, raw), Store.for_input(spark, raw, "history_test"))
+    read = " ".join(rows.inputFiles())
+    assert "order_payments" in read and not any(f"/{t}.parquet" in read for t in ("order_headers", "order_items", "customers"))
+
+
 def test_risk_without_two_classes_or_rows(spark):
     """Orders made up for the test."""
     values = [F.lit(None).cast("string").alias(c) for c in late_risk.TEXTS] + [F.lit(None).cast("double").alias(c) for c in late_risk.NUMBERS]
