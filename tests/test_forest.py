@@ -44,3 +44,13 @@ def test_what_is_kept_for_training_does_not_grow_with_the_trees(rows):
     n, edges = FO._edges(rows, ["a", "code", "noise"], ["code"], 32)
     blocks = FO._blocks(rows, ["a", "code", "noise"], "y", "key", edges, 4)
     assert blocks.agg(F.sum(F.length("x") + F.length("y"))).first()[0] == 4 * n == 24_000
+
+
+def test_rows_arrive_where_single_steps_lead():
+    rng = np.random.default_rng(0)  # a tree and rows made up for the test
+    x, feature, cut = rng.integers(0, 30, (3, 500)).astype(np.uint8), rng.integers(0, 3, 127), rng.integers(0, 29, 127)
+    rows, node = np.flatnonzero(rng.random(500) < 0.6), np.zeros(500, int)
+    for level in range(8):
+        assert np.array_equal(FO._descend(x, rows, feature, cut, 2**level - 1), node[rows])
+        if level < 7:
+            node = 2 * node + 1 + (x[feature[node], np.arange(500)] > cut[node])
